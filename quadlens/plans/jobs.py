@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlens.functions.terms import is_rdf_type_exact
-from quadlens.operators import features, graph, literals
+from quadlens.operators import crawl, features, graph, literals, store
 from quadlens.operators.ingest import QUAD_COLUMNS, classify_lines
 from quadlens.sources import sinks
-from quadlens.sources.storage import write_version
+from quadlens.sources.storage import latest_version, read_latest, replace_output, write_version
 
 
 @dataclass
@@ -156,3 +156,32 @@ def literal_text_report(lines: DataFrame, out_root: str, tag: str = "en") -> Tex
         .unionByName(section("top_word", top_w, "word"))
     )
     return TextRun(report, tokens, vectors)
+
+
+def encode_store(quads: DataFrame, out_root: str) -> DataFrame:
+    """Dictionary-encode a store: write the term dictionary and the quads as four id columns
+    (a null graph as a null id); return the dictionary read back."""
+    root = out_root.rstrip("/")
+    dictionary = replace_output(store.term_dictionary(quads), f"{root}/dictionary")
+    write_version(store.encode_quads(quads, dictionary), f"{root}/encoded")
+    return dictionary
+
+
+def write_latest_snapshot(quads: DataFrame, fetches: DataFrame, out_root: str) -> DataFrame:
+    """Write the quads of each graph's latest stored fetch as a new snapshot; return it."""
+    return replace_output(crawl.latest_graph_snapshot(quads, fetches), out_root)
+
+
+def apply_snapshot(initial_store: DataFrame, snapshot: DataFrame, store_root: str) -> DataFrame:
+    """Replace, graph by graph, the current store under ``store_root`` with the snapshot's
+    graphs and write the result as the store's next version.
+
+    The first run starts from ``initial_store``. Re-applying the same snapshot leaves the
+    store's content unchanged.
+    """
+    spark = snapshot.sparkSession
+    if latest_version(spark, store_root) is None:
+        write_version(initial_store.select(*QUAD_COLUMNS), store_root)
+    current = read_latest(spark, store_root)
+    merged = crawl.graph_replace_merge(current, snapshot.select(*QUAD_COLUMNS))
+    return replace_output(merged, store_root)

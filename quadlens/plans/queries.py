@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlens.operators import features, graph, literals
+from quadlens.operators import crawl, features, graph, literals, profile, quality, store
+from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs
 from quadlens.sources import sinks
-from quadlens.sources.lines import dump_lines, quad_store
-from quadlens.sources.storage import job_dir
+from quadlens.sources.lines import crawl_fetches, dump_lines, ns_prefixes, quad_store
+from quadlens.sources.storage import job_dir, replace_output
 
 # --- ingest and the dump-level jobs -----------------------------------------------------------
 
@@ -219,3 +220,136 @@ def export_nquads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.export_nquads(quad_store(spark, tables_dir), job_dir(spark, "export_nquads"))
 
 
+
+
+# --- store statistics -----------------------------------------------------------------------
+
+
+def untyped_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.untyped_subjects(quad_store(spark, tables_dir))
+
+
+def multi_typed_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.multi_typed_subjects(quad_store(spark, tables_dir))
+
+
+def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.class_cooccurrence(quad_store(spark, tables_dir))
+
+
+def type_predicate_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.type_predicate_variants(quad_store(spark, tables_dir))
+
+
+def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.predicate_usage(quad_store(spark, tables_dir))
+
+
+def class_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.class_sizes(quad_store(spark, tables_dir))
+
+
+def class_predicate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.class_predicate_coverage(quad_store(spark, tables_dir))
+
+
+def characteristic_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.characteristic_sets(quad_store(spark, tables_dir))
+
+
+def graph_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.graph_statistics(quad_store(spark, tables_dir))
+
+
+def namespace_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.namespace_usage(quad_store(spark, tables_dir), ns_prefixes(spark, tables_dir))
+
+
+def top_subjects_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.top_subjects_by_degree(quad_store(spark, tables_dir))
+
+
+def top_linked_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.top_linked_objects(quad_store(spark, tables_dir))
+
+
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.label_coverage(quad_store(spark, tables_dir))
+
+
+def host_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.host_link_graph(quad_store(spark, tables_dir))
+
+
+def invalid_typed_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rejected = quality.invalid_typed_literals(quad_store(spark, tables_dir))
+    return replace_output(rejected, job_dir(spark, "invalid_typed_literals"))
+
+
+def numeric_value_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.numeric_value_ranges(quad_store(spark, tables_dir))
+
+
+def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.duplicate_statements(quad_store(spark, tables_dir))
+
+
+def distinct_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deduped = store.distinct_quads(quad_store(spark, tables_dir))
+    return replace_output(deduped, job_dir(spark, "distinct_quads"))
+
+
+def subject_object_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.subject_object_pairs(quad_store(spark, tables_dir))
+
+
+def cross_graph_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.cross_graph_statements(quad_store(spark, tables_dir))
+
+
+def term_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.encode_store(quad_store(spark, tables_dir), job_dir(spark, "term_dictionary"))
+
+
+# --- crawl ----------------------------------------------------------------------------------
+
+
+def _dump_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_quads(dump_lines(spark, tables_dir)).drop("line_no")
+
+
+def host_fetch_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.host_fetch_statistics(crawl_fetches(spark, tables_dir))
+
+
+def crawl_fetch_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.crawl_fetch_yield(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
+    )
+
+
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.crawl_frontier(quad_store(spark, tables_dir), crawl_fetches(spark, tables_dir))
+
+
+def latest_graph_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.write_latest_snapshot(
+        _dump_quads(spark, tables_dir),
+        crawl_fetches(spark, tables_dir),
+        job_dir(spark, "latest_graph_snapshot"),
+    )
+
+
+def graph_replace_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_dir(spark, "graph_replace_merge")
+    snapshot = jobs.write_latest_snapshot(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir), f"{root}/snapshot"
+    )
+    return jobs.apply_snapshot(quad_store(spark, tables_dir), snapshot, f"{root}/store")
+
+
+def store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    new = crawl.latest_graph_snapshot(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
+    )
+    return crawl.store_diff(quad_store(spark, tables_dir), new)
