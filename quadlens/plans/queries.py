@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlens.operators import crawl, features, graph, literals, profile, quality, store
+from quadlens.operators import (
+    components,
+    crawl,
+    features,
+    graph,
+    links,
+    literals,
+    profile,
+    quality,
+    store,
+)
 from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs
 from quadlens.sources import sinks
@@ -353,3 +363,26 @@ def store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
     )
     return crawl.store_diff(quad_store(spark, tables_dir), new)
+
+
+# --- graph algorithms -------------------------------------------------------------------------
+
+
+def sameas_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.sameas_clusters(ingest_quads(dump_lines(spark, tables_dir)))
+
+
+def subclass_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.subclass_inferred_types(ingest_quads(dump_lines(spark, tables_dir)))
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.link_components(quad_store(spark, tables_dir))
+
+
+def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return links.resource_pagerank(quad_store(spark, tables_dir))
+
+
+def redirect_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return components.resolve_redirects(crawl_fetches(spark, tables_dir))

@@ -111,3 +111,13 @@ def replace_output(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.options(**options).load(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used between rounds of iterative jobs so that plans stay small and a lost executor only
+    costs the current round.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
