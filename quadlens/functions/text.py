@@ -69,19 +69,21 @@ def tokenize(
 def java_string_hash(s: Column) -> Column:
     """Java's ``String.hashCode``: h = 31*h + c over UTF-16 code units, as a signed 32-bit int.
 
-    Folded in a bigint accumulator modulo 2^32 so it never overflows under ANSI mode.
+    Folded over the string's code points in a bigint accumulator modulo 2^32, so it never
+    overflows under ANSI mode; a code point above U+FFFF adds its two surrogate units. The fold
+    only reads its own lambda variables, so each character is visited once.
     """
-    units = F.encode(s, "UTF-16BE")
-    n_units = F.floor(F.octet_length(units) / 2).cast("int")
+    points = F.transform(F.split(s, ""), lambda c: F.ascii(c).cast("bigint"))
 
-    def step(h: Column, i: Column) -> Column:
-        unit = F.conv(F.hex(F.substring(units, i * 2 + 1, 2)), 16, 10).cast("bigint")
-        return F.pmod(h * 31 + unit, F.lit(_TWO_32))
+    def step(h: Column, cp: Column) -> Column:
+        bmp = F.pmod(h * 31 + cp, F.lit(_TWO_32))
+        off = cp - 0x10000
+        high = F.floor(off / 1024) + 0xD800
+        low = F.pmod(off, F.lit(1024)) + 0xDC00
+        pair = F.pmod(F.pmod(h * 31 + high, F.lit(_TWO_32)) * 31 + low, F.lit(_TWO_32))
+        return F.when(cp > 0xFFFF, pair).otherwise(bmp)
 
-    folded = F.aggregate(
-        F.sequence(F.lit(0), n_units - 1), F.lit(0).cast("bigint"), step
-    )
-    folded = F.when(n_units == 0, F.lit(0).cast("bigint")).otherwise(folded)
+    folded = F.aggregate(points, F.lit(0).cast("bigint"), step)
     return F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
 
 

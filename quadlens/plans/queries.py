@@ -16,17 +16,20 @@ from quadlens.operators import (
     crawl,
     features,
     graph,
+    learn,
     links,
     literals,
     profile,
     quality,
+    similarity,
+    sketches,
     store,
 )
 from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs
 from quadlens.sources import sinks
 from quadlens.sources.lines import crawl_fetches, dump_lines, ns_prefixes, quad_store
-from quadlens.sources.storage import job_dir, replace_output
+from quadlens.sources.storage import job_dir, new_version_id, replace_output, write_version
 
 # --- ingest and the dump-level jobs -----------------------------------------------------------
 
@@ -386,3 +389,66 @@ def resource_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redirect_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.resolve_redirects(crawl_fetches(spark, tables_dir))
+
+
+# --- approximate statistics -----------------------------------------------------------------
+
+
+def approx_distinct_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_subjects(quad_store(spark, tables_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_length_quantiles(quad_store(spark, tables_dir))
+
+
+def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_words(_tokens(spark, tables_dir))
+
+
+# --- similarity -------------------------------------------------------------------------------
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = _docs(spark, tables_dir)
+    tf = features.hashed_tf(features.tokenize_texts(docs))
+    return similarity.similar_texts(features.tfidf(tf, features.idf_fit(tf, docs)))
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_texts(_tokens(spark, tables_dir))
+
+
+# --- learning ---------------------------------------------------------------------------------
+
+
+def language_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on tagged literals, save the model, tag the untagged literals, and return the
+    held-out evaluation rows."""
+    root = job_dir(spark, "language_tag_classifier")
+    quads = quad_store(spark, tables_dir)
+    examples = replace_output(learn.language_examples(quads), f"{root}/examples")
+    model = learn.fit_language_classifier(examples)
+    model.save(f"{root}/model/version={new_version_id()}")
+    write_version(learn.tag_untagged_literals(model, quads), f"{root}/predicted_tags")
+    return learn.evaluate_language_classifier(model, examples)
+
+
+def class_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on singly-typed subjects, save the model, suggest classes for untyped subjects, and
+    return the held-out evaluation rows."""
+    root = job_dir(spark, "class_predictor")
+    labelled, untyped = learn.class_examples(quad_store(spark, tables_dir))
+    labelled = replace_output(labelled, f"{root}/examples")
+    model = learn.fit_class_predictor(labelled)
+    model.save(f"{root}/model/version={new_version_id()}")
+    write_version(learn.suggest_classes(model, untyped), f"{root}/suggested_classes")
+    return learn.evaluate_class_predictor(model, labelled)
+
+
+def text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.text_clusters(_tokens(spark, tables_dir))
+
+
+def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.topic_model(_tokens(spark, tables_dir))
