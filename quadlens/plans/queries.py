@@ -8,6 +8,8 @@ columns. Queries that must save something write it under the session's shared fo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from quadlens.operators import (
     crawl,
     features,
     graph,
+    incremental,
     learn,
     links,
     literals,
     profile,
     quality,
+    sampling,
     similarity,
     sketches,
     store,
@@ -29,7 +33,13 @@ from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs
 from quadlens.sources import sinks
 from quadlens.sources.lines import crawl_fetches, dump_lines, ns_prefixes, quad_store
-from quadlens.sources.storage import job_dir, new_version_id, replace_output, write_version
+from quadlens.sources.storage import (
+    cut_lineage,
+    job_dir,
+    new_version_id,
+    replace_output,
+    write_version,
+)
 
 # --- ingest and the dump-level jobs -----------------------------------------------------------
 
@@ -452,3 +462,27 @@ def text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.topic_model(_tokens(spark, tables_dir))
+
+
+# --- incremental and sampling ---------------------------------------------------------------
+
+
+def word_counts_merge(spark: SparkSession, tables_dir: str, n_batches: int = 3) -> DataFrame:
+    """Fold the dump into running word counts in batches of whole dump files (then run the
+    first batch again, which must change nothing) and return the counts."""
+    lines = dump_lines(spark, tables_dir)
+    files = sorted(r[0] for r in lines.select("dump_file").distinct().collect())
+    step = max(1, math.ceil(len(files) / n_batches))
+    batches = [files[i:i + step] for i in range(0, len(files), step)]
+    root = f"{job_dir(spark, 'word_counts_merge')}/run={new_version_id()}"
+    for batch in batches + batches[:1]:
+        incremental.merge_batch(lines.where(F.col("dump_file").isin(batch)), root)
+    return incremental.current_counts(spark, root)
+
+
+def dump_sample(spark: SparkSession, tables_dir: str, size: int = 10_000, seed: int = 42) -> DataFrame:
+    """A uniform sample of dump lines, also written as one gzip-compressed N-Quads file."""
+    sample = cut_lineage(sampling.uniform_sample(dump_lines(spark, tables_dir), size, seed))
+    write_version(sample.select("value").coalesce(1), job_dir(spark, "dump_sample"), "text",
+                  compression="gzip")
+    return sample

@@ -89,6 +89,22 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of every complete version under ``root``, oldest first."""
+    fs, hroot = _hadoop_fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            path = f"{root.rstrip('/')}/{name}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+                out.append(path)
+    return sorted(out)
+
+
 def read_latest(
     spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None
 ) -> DataFrame:
