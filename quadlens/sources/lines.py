@@ -24,14 +24,15 @@ def read_dump_text(
 ) -> DataFrame:
     """Dump lines with the file each came from: ``dump_file``, ``value``.
 
-    ``partitions`` spreads lines of unsplittable (gzip) files over that many tasks.
+    ``partitions`` spreads lines of unsplittable (gzip) files over that many tasks; without it,
+    lines are spread only when the files give fewer tasks than the cluster has cores.
     """
     df = read_text_lines(spark, path).select(
         F.col("_metadata.file_path").alias("dump_file"), "value"
     )
     if partitions:
-        df = df.repartition(partitions)
-    return df
+        return df.repartition(partitions)
+    return spread_lines(df)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,9 +40,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_lines(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_tasks`` tasks when the scan yields fewer.
+
+    Parsing a line costs far more than moving it, so a dump held in few row groups or gzip files
+    is spread before the parse. A dump of many files already gives every core a split and is
+    left as it is: no shuffle is added at scale.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed dump lines: ``dump_file, line_no, value`` (``landed_at`` is for streaming)."""
-    return read_table(spark, tables_dir, "nq_lines").select("dump_file", "line_no", "value")
+    lines = read_table(spark, tables_dir, "nq_lines").select("dump_file", "line_no", "value")
+    return spread_lines(lines)
 
 
 def quad_store(spark: SparkSession, tables_dir: str) -> DataFrame:
