@@ -129,17 +129,29 @@ def graph_replace_merge(store: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def store_diff(store: DataFrame, new: DataFrame) -> DataFrame:
-    """Per graph present in both, triples added in ``new`` and removed from the store."""
-    old_t = _graph_key(store).select("graph_iri", "subject", "predicate", "object").distinct()
-    new_t = _graph_key(new).select("graph_iri", "subject", "predicate", "object").distinct()
-    common = old_t.select("graph_iri").distinct().join(
-        new_t.select("graph_iri").distinct(), "graph_iri"
-    )
-    old_c = old_t.join(common, "graph_iri", "left_semi")
-    new_c = new_t.join(common, "graph_iri", "left_semi")
+    """Per graph present in both, triples added in ``new`` and removed from the store.
+
+    Both sides are tagged (1 = store, 2 = new) and unioned, then one aggregation per
+    (graph, triple) ORs the tags: 1 is removed, 2 is added, 3 is unchanged. Graph presence is
+    read off the same aggregate, so the triples are shuffled once, and only changed triples
+    meet the list of graphs present on both sides.
+    """
     key = ["graph_iri", "subject", "predicate", "object"]
-    added = new_c.join(old_c, key, "left_anti").withColumn("change", F.lit("added"))
-    removed = old_c.join(new_c, key, "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed).select(
-        F.col("graph_iri").alias("graph"), "subject", "predicate", "object", "change"
+    tagged = _graph_key(store).select(*key, F.lit(1).alias("side")).unionByName(
+        _graph_key(new).select(*key, F.lit(2).alias("side"))
+    )
+    triples = tagged.groupBy(*key).agg(F.bit_or("side").alias("sides"))
+    in_both = (
+        triples.groupBy("graph_iri")
+        .agg(F.bit_or("sides").alias("sides"))
+        .where(F.col("sides") == 3)
+        .select("graph_iri")
+    )
+    changed = triples.where(F.col("sides") != 3).join(in_both, "graph_iri", "left_semi")
+    return changed.select(
+        F.col("graph_iri").alias("graph"),
+        "subject",
+        "predicate",
+        "object",
+        F.when(F.col("sides") == 2, "added").otherwise("removed").alias("change"),
     )

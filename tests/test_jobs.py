@@ -131,3 +131,64 @@ def test_uniform_sample(spark):
     assert not Counter(map(tuple, a)) - population
     small = sampling.uniform_sample(lines.limit(10), 500)
     assert small.count() == 10
+
+
+TERM = "struct<kind:string,value:string,lang:string,datatype:string>"
+QUAD_SCHEMA = f"subject {TERM}, predicate {TERM}, object {TERM}, graph {TERM}"
+
+
+def _iri(v):
+    return ("iri", v, None, None)
+
+
+def _lit(text, lang=None, datatype=None):
+    return ("literal", text, lang, datatype)
+
+
+def brute_force_diff(old_rows, new_rows):
+    """The diff by definition, in plain Python over the rows."""
+
+    def triples(rows):
+        out = {}
+        for s, p, o, g in rows:
+            if g is not None and g[0] == "iri":
+                out.setdefault(g[1], set()).add((s, p, o))
+        return out
+
+    old, new = triples(old_rows), triples(new_rows)
+    result = Counter()
+    for graph in old.keys() & new.keys():
+        for t in new[graph] - old[graph]:
+            result[normalize((graph, *t, "added"))] += 1
+        for t in old[graph] - new[graph]:
+            result[normalize((graph, *t, "removed"))] += 1
+    return result
+
+
+def test_store_diff_matches_brute_force(spark):
+    s, p = _iri("http://x/s"), _iri("http://x/p")
+    g1, g2, g3, g4 = (_iri(f"http://x/g{i}") for i in range(1, 5))
+    old_rows = [
+        (s, p, _lit("a"), g1),
+        (s, p, _lit("a"), g1),  # repeated row
+        (s, p, _lit("b", lang="en"), g1),
+        (s, p, _lit("c", datatype="http://x/t"), g2),
+        (s, p, _lit("only old graph"), g3),
+        (s, p, _lit("null graph"), None),
+        (s, p, _lit("blank graph"), ("bnode", "b0", None, None)),
+        (s, p, _lit("x"), g2),
+    ]
+    new_rows = [
+        (s, p, _lit("a"), g1),
+        (s, p, _lit("b"), g1),  # same text, tag dropped: a different term
+        (s, p, _lit("c", datatype="http://x/t"), g2),
+        (s, p, _lit("c", datatype="http://x/t"), g2),
+        (s, p, _lit("y"), g2),
+        (s, p, _lit("only new graph"), g4),
+        (s, p, _lit("null graph"), None),
+    ]
+    old = spark.createDataFrame(old_rows, QUAD_SCHEMA)
+    new = spark.createDataFrame(new_rows, QUAD_SCHEMA)
+    got = bag(crawl.store_diff(old, new))
+    assert got == brute_force_diff(old_rows, new_rows)
+    assert sum(got.values()) == 4
