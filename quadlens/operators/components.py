@@ -18,12 +18,16 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlens.sources.storage import cut_lineage
 
 ID_BLOCKS = 4096
+# Iterations between checkpoints; rounds in between are persisted, so a lost executor costs at
+# most this many rounds of recomputation.
+CHECKPOINT_EVERY = 4
 _BLOCK_SHIFT = 40
 
 
@@ -82,6 +86,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: one tagged aggregation, stopping at the first
+    edge found on one side only."""
+    tagged = a.select("src", "dst", F.lit(1).alias("side")).unionByName(
+        b.select("src", "dst", F.lit(2).alias("side"))
+    )
+    one_sided = tagged.groupBy("src", "dst").agg(F.bit_or("side").alias("sides")).where(
+        F.col("sides") != 3
+    )
+    return one_sided.limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components of ``src, dst`` bigint edges: ``node, label`` where ``label`` is
     the smallest id of the node's component. Every node of an edge gets a row."""
@@ -93,9 +109,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = cut_lineage(edges.select("src", "dst").distinct())
     while True:
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differ(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     # At convergence every edge points a node at its component's smallest id.
     labels = _both_ways(current).groupBy("a").agg(F.min("b").alias("m"))
@@ -176,9 +192,9 @@ def pagerank(
     )
     n = state.count()
     ranks = cut_lineage(state.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
-        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0)))
-        d = dangling.scalar()
+    dangling = ranks.where(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    held = None
+    for round_no in range(1, max_rounds + 1):
         contrib = (
             e.join(ranks.select(F.col("node").alias("src"), F.when(F.col("deg") > 0, F.col("rank") / F.col("deg"))
                                 .alias("share")), "src")
@@ -191,15 +207,29 @@ def pagerank(
             F.col("rank").alias("old"),
             (
                 F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + d / F.lit(n))
+                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)
             ).alias("rank"),
         )
-        new = cut_lineage(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        if round_no % CHECKPOINT_EVERY == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        # One pass gives both the convergence test and the dangling rank of the next round.
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+            F.sum(F.when(F.col("deg") == 0, F.col("rank"))).alias("dangling"),
+        ).first()
+        if held is not None:
+            held.unpersist()
+        held = new if new.storageLevel.useMemory or new.storageLevel.useDisk else None
         ranks = new.select("node", "deg", "rank")
-        if delta is None or delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
-    return ranks.select("node", "rank")
+    result = cut_lineage(ranks.select("node", "rank"))
+    if held is not None:
+        held.unpersist()
+    return result
 
 
 def _rounds(n: int) -> int:
