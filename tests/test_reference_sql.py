@@ -11,7 +11,7 @@ from tests.conftest import SQL_DIR, bag, data_dir, duckdb_rows
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
