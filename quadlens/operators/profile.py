@@ -7,7 +7,7 @@ aggregation before every shuffle; no step gathers a key's raw rows into one list
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlens.functions.terms import (
@@ -102,6 +102,48 @@ def predicate_usage(quads: DataFrame) -> DataFrame:
     )
 
 
+def predicate_object_kinds(quads: DataFrame) -> DataFrame:
+    """Per predicate, object kind and literal datatype: quads, distinct objects, and the share
+    of the predicate's quads, to find predicates whose sources disagree on what they point at.
+
+    The share is taken over the aggregated rows (a handful per predicate), never over quads.
+    """
+    o = F.col("object")
+    counted = quads.groupBy(
+        "predicate",
+        o["kind"].alias("object_kind"),
+        F.when(o["kind"] == "literal", o["datatype"]).alias("datatype"),
+    ).agg(F.count("*").alias("n_quads"), F.count_distinct("object").alias("n_objects"))
+    per_predicate = Window.partitionBy("predicate")
+    return counted.withColumn(
+        "share", F.col("n_quads") / F.sum("n_quads").over(per_predicate)
+    )
+
+
+def shared_blank_nodes(quads: DataFrame) -> DataFrame:
+    """Blank-node labels in subject or object position of two or more distinct graphs.
+
+    N-Quads scopes a blank-node label to its document, so a label seen in several graphs points
+    at a dump that merged documents without renaming them. ``n_occurrences`` counts subject and
+    object positions (a quad using the label in both counts twice).
+    """
+    occurrences = quads.where(F.col("subject.kind") == "bnode").select(
+        F.col("subject.value").alias("label"), "graph"
+    ).unionByName(
+        quads.where(F.col("object.kind") == "bnode").select(
+            F.col("object.value").alias("label"), "graph"
+        )
+    )
+    return (
+        occurrences.groupBy("label")
+        .agg(
+            F.count_distinct("graph").alias("n_graphs"),
+            F.count("*").alias("n_occurrences"),
+        )
+        .where(F.col("n_graphs") >= 2)
+    )
+
+
 def class_sizes(quads: DataFrame) -> DataFrame:
     """Per class: distinct instances and type quads (case-insensitive test)."""
     return subject_types(quads).groupBy("class").agg(

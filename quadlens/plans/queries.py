@@ -268,6 +268,14 @@ def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.predicate_usage(quad_store(spark, tables_dir))
 
 
+def predicate_object_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.predicate_object_kinds(quad_store(spark, tables_dir))
+
+
+def shared_blank_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.shared_blank_nodes(quad_store(spark, tables_dir))
+
+
 def class_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.class_sizes(quad_store(spark, tables_dir))
 
