@@ -1,5 +1,5 @@
-"""Operations on the quad store as a whole: duplicates, set semantics, triple views and a
-dictionary encoding of terms.
+"""Operations on the quad store as a whole: duplicates, set semantics, triple views, mirrored
+graphs and a dictionary encoding of terms.
 
 Two quads are the same when all four terms are equal as whole structs (null graph equal to
 null graph).
@@ -7,7 +7,7 @@ null graph).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlens.operators.ingest import QUAD_COLUMNS
@@ -104,3 +104,61 @@ def decode_quads(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
             how,
         ).drop(f"{c}_id")
     return out.select(*QUAD_COLUMNS)
+
+
+def _term_order_key(term: str) -> Column:
+    """A struct whose ordering is value, kind, lang, datatype (nulls first), carrying the term."""
+    t = F.col(term)
+    return F.struct(
+        t["value"].alias("v"), t["kind"].alias("k"), t["lang"].alias("l"),
+        t["datatype"].alias("d"), t.alias("t"),
+    )
+
+
+def identical_graphs(quads: DataFrame) -> DataFrame:
+    """Named graphs whose sets of distinct triples are identical: mirrored documents.
+
+    One row per graph that has at least one identical twin: ``graph``, ``mirror_of`` (the
+    group's smallest graph by value, then kind), ``n_triples`` and ``n_graphs`` (group size).
+
+    Each graph's triple set gets an order-independent fingerprint: its size and two sums of
+    64-bit triple hashes. Graphs sharing a fingerprint are candidates; each candidate is then
+    checked exactly against the group's smallest graph alone, triple by triple, so no pairs
+    are formed inside a group and a hash collision cannot produce a wrong row.
+    """
+    triples = (
+        quads.where(F.col("graph").isNotNull())
+        .select("graph", "subject", "predicate", "object")
+        .distinct()
+    )
+    wide = "decimal(38,0)"
+    h1 = F.xxhash64("subject", "predicate", "object").cast(wide)
+    h2 = F.xxhash64(F.lit("second"), "subject", "predicate", "object").cast(wide)
+    prints = triples.groupBy("graph").agg(
+        F.count("*").alias("n_triples"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")
+    )
+    fingerprint = ["n_triples", "s1", "s2"]
+    groups = (
+        prints.groupBy(*fingerprint)
+        .agg(F.min(_term_order_key("graph"))["t"].alias("mirror_of"), F.count("*").alias("n"))
+        .where(F.col("n") >= 2)
+    )
+    members = prints.join(groups, fingerprint).select("graph", "mirror_of", "n_triples")
+    # Every triple of a member must occur in the group's smallest graph; sizes are equal, so
+    # containment means the sets are equal.
+    member_triples = triples.join(members.select("graph", "mirror_of"), "graph")
+    base = triples.select(
+        F.col("graph").alias("mirror_of"), "subject", "predicate", "object"
+    )
+    matched = (
+        member_triples.join(base, ["mirror_of", "subject", "predicate", "object"], "left_semi")
+        .groupBy("graph")
+        .agg(F.count("*").alias("n_matched"))
+    )
+    verified = members.join(matched, "graph").where(F.col("n_matched") == F.col("n_triples"))
+    sizes = verified.groupBy("mirror_of").agg(F.count("*").alias("n_graphs"))
+    return (
+        verified.join(sizes, "mirror_of")
+        .where(F.col("n_graphs") >= 2)
+        .select("graph", "mirror_of", "n_triples", "n_graphs")
+    )

@@ -325,6 +325,10 @@ def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.duplicate_statements(quad_store(spark, tables_dir))
 
 
+def identical_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.identical_graphs(quad_store(spark, tables_dir))
+
+
 def distinct_quads(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduped = store.distinct_quads(quad_store(spark, tables_dir))
     return replace_output(deduped, job_dir(spark, "distinct_quads"))

@@ -72,3 +72,47 @@ def test_shared_blank_nodes_brute_force(spark):
     got = bag(profile.shared_blank_nodes(quads).collect())
     assert got == want
     assert {label for label, _, _ in got} == {"b1", "b4", "b5"}
+
+
+def brute_force_identical(rows):
+    sets = defaultdict(set)
+    for s, p, o, g in rows:
+        if g is not None:
+            sets[g].add((s, p, o))
+    by_set = defaultdict(list)
+    for g, ts in sets.items():
+        by_set[frozenset(ts)].append(g)
+    out = Counter()
+    for ts, graphs in by_set.items():
+        if len(graphs) < 2:
+            continue
+        smallest = min(graphs, key=lambda t: tuple("" if x is None else x for x in (t[1], t[0])))
+        for g in graphs:
+            out[normalize((g, smallest, len(ts), len(graphs)))] += 1
+    return out
+
+
+def test_identical_graphs_brute_force(spark):
+    from quadlens.operators import store
+
+    s, o = iri("http://x/s"), lit("v", lang="en")
+    m1, m2, m3, other = iri("http://x/m1"), iri("http://x/m2"), bnode("m3"), iri("http://x/o")
+    rows = [
+        (s, P, o, m1),
+        (s, Q, iri("http://x/t"), m1),
+        (s, Q, iri("http://x/t"), m1),  # repeats do not matter
+        (s, Q, iri("http://x/t"), m2),
+        (s, P, o, m2),
+        (s, P, o, m3),
+        (s, Q, iri("http://x/t"), m3),
+        (s, P, o, other),
+        (s, Q, iri("http://x/t"), other),
+        (s, Q, lit("extra"), other),  # one extra triple: not a mirror
+        (s, P, o, None),
+        (s, Q, iri("http://x/t"), None),
+        (s, P, lit("alone"), G1),
+    ]
+    quads = spark.createDataFrame(rows, QUAD_SCHEMA)
+    got = bag(store.identical_graphs(quads).collect())
+    assert got == brute_force_identical(rows)
+    assert sum(got.values()) == 3
