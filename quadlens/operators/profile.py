@@ -65,8 +65,17 @@ def class_cooccurrence(quads: DataFrame) -> DataFrame:
         .select("subject", F.col("class.value").alias("c"))
         .distinct()
     )
+    return _cooccurring_pairs(typed, "class_a", "class_b")
+
+
+def _cooccurring_pairs(used: DataFrame, name_a: str, name_b: str) -> DataFrame:
+    """Unordered pairs of distinct ``c`` values held by the same ``subject``, with subject counts.
+
+    ``used`` holds distinct ``subject, c`` rows. Subjects are grouped by their exact set first,
+    and pairs are emitted once per distinct set, weighted by the number of subjects holding it.
+    """
     sets = (
-        typed.groupBy("subject")
+        used.groupBy("subject")
         .agg(F.sort_array(F.collect_list("c")).alias("cs"))
         .where(F.size("cs") >= 2)
         .groupBy("cs")
@@ -77,11 +86,23 @@ def class_cooccurrence(quads: DataFrame) -> DataFrame:
     ).select(
         "a", "w", F.explode(F.slice("cs", F.col("i") + 2, F.size("cs"))).alias("b")
     )
-    return pairs.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
+    return pairs.groupBy(F.col("a").alias(name_a), F.col("b").alias(name_b)).agg(
         F.sum("w").cast("bigint").alias("n_subjects")
     )
 
 
+def predicate_cooccurrence(quads: DataFrame) -> DataFrame:
+    """Pairs of IRI predicates of property quads used by the same subject, with how many
+    subjects use both: which properties travel together, beyond single-class profiles."""
+    used = (
+        subject_predicates(quads)
+        .where(F.col("predicate.kind") == "iri")
+        .select("subject", F.col("predicate.value").alias("c"))
+        .distinct()
+    )
+    return _cooccurring_pairs(used, "predicate_a", "predicate_b")
+
+
 def type_predicate_variants(quads: DataFrame) -> DataFrame:
     """Predicates passing the case-insensitive type test that are not the rdf:type IRI term."""
     p = F.col("predicate")

@@ -272,6 +272,10 @@ def predicate_object_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.predicate_object_kinds(quad_store(spark, tables_dir))
 
 
+def predicate_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.predicate_cooccurrence(quad_store(spark, tables_dir))
+
+
 def shared_blank_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.shared_blank_nodes(quad_store(spark, tables_dir))
 
