@@ -10,6 +10,7 @@ from quadlens.operators import features, graph, literals
 from quadlens.operators.ingest import ingest_errors, ingest_quads
 from quadlens.plans import jobs
 
+# A hand-sized graph made up for the test.
 GRAPH = """<urn:x:ada> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <urn:x:Person> <urn:g:1> .
 <urn:x:ada> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <urn:x:Person> <urn:g:2> .
 <urn:x:ada> <http://www.w3.org/1999/02/22-rdf-syntax-ns#type> <urn:x:Author> <urn:g:1> .

@@ -1,5 +1,5 @@
-"""Ingest of N-Quads lines: the reference's inline cases, edge cases of the term syntax, and a
-row-by-row comparison with an independent line reader over whole dumps."""
+"""Ingest of N-Quads lines: basic valid and wrong-arity blocks, edge cases of the term syntax,
+and a row-by-row comparison with an independent line reader over whole dumps."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def outcome(spark, line):
     return row.reason, row.n_terms, terms
 
 
-def test_reference_valid_quads(spark):
+def test_block_of_valid_quads(spark):
     block = """_:a _:b _:c _:d .
       <http://x.org/s> <http://x.org/p> "plain text" <http://x.org/g> ."""
     df = lines_df(spark, block.strip().split("\n"))
@@ -32,7 +32,8 @@ def test_reference_valid_quads(spark):
     assert ingest_errors(df).count() == 0
 
 
-def test_reference_invalid_quads(spark):
+def test_block_of_wrong_arity_lines(spark):
+    # Made up for the test: lines with the wrong number of terms.
     block = """_:a .
       _:a _:b .
       _:a _:b _:c .
@@ -43,6 +44,7 @@ def test_reference_invalid_quads(spark):
     assert errs == {1: "arity", 2: "arity", 3: "arity", 5: "arity"}
 
 
+# Lines made up for the test; the malformed ones are broken on purpose.
 @pytest.mark.parametrize(
     "line, reason, n_terms, obj",
     [

@@ -166,6 +166,7 @@ def brute_force_diff(old_rows, new_rows):
 
 
 def test_store_diff_matches_brute_force(spark):
+    # Quads made up for the test.
     s, p = _iri("http://x/s"), _iri("http://x/p")
     g1, g2, g3, g4 = (_iri(f"http://x/g{i}") for i in range(1, 5))
     old_rows = [

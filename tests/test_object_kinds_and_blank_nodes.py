@@ -25,6 +25,7 @@ def lit(text, lang=None, datatype=None):
     return ("literal", text, lang, datatype)
 
 
+# Terms and quads made up for the test.
 P, Q = iri("http://x/p"), iri("http://x/q")
 G1, G2, G3 = iri("http://x/g1"), iri("http://x/g2"), iri("http://x/g3")
 ROWS = [
