@@ -34,8 +34,13 @@ XSD = "http://www.w3.org/2001/XMLSchema#"
 # --- N-Quads term syntax (Java regular expressions) ------------------------------------------
 # IRIREF: no spaces, controls or <>"{}|^`\ except \u and \U escapes.
 IRI_RE = r'<(?:[^\x00-\x20<>"{}|^`\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+>'
-# Blank node label: starts with a word character, may hold '.', '-' but not end with '.'.
-BNODE_RE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-\u00B7]*[\p{L}\p{N}_\-\u00B7])?"
+# BLANK_NODE_LABEL of N-Quads 1.1: may hold '.' inside and '-' after the first character.
+_LABEL_START = (
+    r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D"
+    r"\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}_:0-9"
+)
+_LABEL_INNER = _LABEL_START + r"\-\u00B7\u0300-\u036F\u203F\u2040"
+BNODE_RE = rf"_:[{_LABEL_START}](?:[{_LABEL_INNER}.]*[{_LABEL_INNER}])?"
 # Quoted literal with possessive quantifiers: the plain pattern overflows the JVM stack on
 # texts of tens of thousands of characters.
 LITERAL_RE = (
@@ -49,10 +54,10 @@ TERM_RE = "(?:" + IRI_RE + "|" + BNODE_RE + "|" + LITERAL_RE + ")"
 # followed by one final match of the closing '.' and optional comment, which yields an empty
 # group 1. A line is well-formed exactly when the last extracted element is ''.
 LINE_SCAN_RE = (
-    r"(?s)\G(?:(?:^[ \t\r]*+|[ \t]++)(" + TERM_RE + r")|[ \t]*+\.[ \t\r]*+(?:#.*)?$)"
+    r"(?s)\G(?:(?:^[ \t\r]*+|[ \t]++)(" + TERM_RE + r")|[ \t]*+\.[ \t\r]*+(?:#.*)?\z)"
 )
 # A line holding only white space and an optional comment.
-EMPTY_LINE_RE = r"(?s)^[ \t\r]*+(?:#.*)?$"
+EMPTY_LINE_RE = r"(?s)^[ \t\r]*+(?:#.*)?\z"
 
 # Pieces of an escaped literal: surrogate pairs, \u, \U, other escapes, plain runs.
 _ESCAPE_PIECE_RE = (
@@ -178,9 +183,9 @@ def term_sort_key(term: Column) -> list[Column]:
 
 
 def iri_host(iri: Column) -> Column:
-    """Host of an IRI: between '://' and the next '/', '?', '#' or end, lower-cased,
+    """Host of an IRI: between the first '://' and the next '/', '?', '#' or end, lower-cased,
     without user info or port."""
-    authority = F.regexp_extract(iri, r"^[^:/?#]*://([^/?#]*)", 1)
+    authority = F.regexp_extract(iri, r"(?s)^.*?://([^/?#]*)", 1)
     no_user = F.substring_index(authority, "@", -1)
     host = F.regexp_replace(no_user, r":[0-9]*$", "")
     return F.when(F.contains(iri, F.lit("://")), F.lower(host))

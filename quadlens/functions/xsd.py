@@ -16,21 +16,21 @@ NUMERIC = ("integer", "decimal", "double")
 
 _TZ = r"(?:Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
 _YEAR = r"-?(?:[1-9][0-9]{3,}|0[0-9]{3})"
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-DOUBLE_RE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?INF|NaN)$"
-BOOLEAN_RE = r"^(?:true|false|1|0)$"
-DATE_RE = r"^(" + _YEAR + r")-([0-9]{2})-([0-9]{2})" + _TZ + r"?$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+DOUBLE_RE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?INF|NaN)\z"
+BOOLEAN_RE = r"^(?:true|false|1|0)\z"
+DATE_RE = r"^(" + _YEAR + r")-([0-9]{2})-([0-9]{2})" + _TZ + r"?\z"
 DATETIME_RE = (
     r"^(" + _YEAR + r")-([0-9]{2})-([0-9]{2})T"
     r"(?:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?|24:00:00(?:\.0+)?)"
-    + _TZ + r"?$"
+    + _TZ + r"?\z"
 )
-GYEAR_RE = r"^" + _YEAR + _TZ + r"?$"
+GYEAR_RE = r"^" + _YEAR + _TZ + r"?\z"
 
 
 def xml_trim(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    return F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
 
 
 def _real_day(text: Column, pattern: str) -> Column:

@@ -58,6 +58,16 @@ def number_terms(terms: DataFrame, col: str = "term", blocks: int = ID_BLOCKS) -
     )
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """The same rows behind a shuffle of their own.
+
+    An aggregate already lies partitioned by its keys, so a join on them reads it without another
+    shuffle, and Spark splits a skewed join only when both sides come straight from one. Dealing
+    the aggregate out evenly first lets Spark split the hot keys of the other side.
+    """
+    return df.hint("rebalance")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -72,7 +82,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     m = d.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return (
         d.where(F.col("b") > F.col("a"))
-        .join(m, "a")
+        .join(splittable(m), "a")
         .select(F.col("b").alias("src"), F.col("m").alias("dst"))
         .distinct()
     )
@@ -81,7 +91,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges).where(F.col("b") <= F.col("a"))
     m = d.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    linked = d.join(m, "a").select(F.col("b").alias("src"), F.col("m").alias("dst"))
+    linked = d.join(splittable(m), "a").select(F.col("b").alias("src"), F.col("m").alias("dst"))
     own = m.select(F.col("a").alias("src"), F.col("m").alias("dst"))
     return linked.unionByName(own).distinct()
 
@@ -226,6 +236,8 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     result = cut_lineage(ranks.select("node", "rank"))
     if held is not None:
         held.unpersist()

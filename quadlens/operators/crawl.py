@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadlens.functions.terms import iri_host, is_web_iri
+from quadlens.operators.components import splittable
 from quadlens.operators.ingest import QUAD_COLUMNS
 
 
@@ -120,12 +121,13 @@ def graph_replace_merge(store: DataFrame, new: DataFrame) -> DataFrame:
     """
     new_quads = new.select(*QUAD_COLUMNS)
     replaced = new_quads.select(F.col("graph.value").alias("_g")).distinct()
-    keep = store.join(
-        replaced,
-        (F.col("graph.kind") == "iri") & (F.col("graph.value") == F.col("_g")),
-        "left_anti",
+    named = F.coalesce(F.col("graph.kind") == "iri", F.lit(False))
+    # Rows of no named graph can't be replaced and stay out of the join.
+    kept = store.where(named).join(
+        splittable(replaced), F.col("graph.value") == F.col("_g"), "left_anti"
     )
-    return keep.select(*QUAD_COLUMNS).unionByName(new_quads)
+    others = store.where(~named).select(*QUAD_COLUMNS)
+    return kept.select(*QUAD_COLUMNS).unionByName(others).unionByName(new_quads)
 
 
 def store_diff(store: DataFrame, new: DataFrame) -> DataFrame:
@@ -147,7 +149,9 @@ def store_diff(store: DataFrame, new: DataFrame) -> DataFrame:
         .where(F.col("sides") == 3)
         .select("graph_iri")
     )
-    changed = triples.where(F.col("sides") != 3).join(in_both, "graph_iri", "left_semi")
+    changed = triples.where(F.col("sides") != 3).join(
+        splittable(in_both), "graph_iri", "left_semi"
+    )
     return changed.select(
         F.col("graph_iri").alias("graph"),
         "subject",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadlens.operators.components import splittable
 from quadlens.functions import text as T
 from quadlens.operators.literals import top_k
 
@@ -74,10 +75,10 @@ def idf_fit(tf: DataFrame, docs: DataFrame) -> DataFrame:
 def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """tf x idf per (document, bucket), not normalised; zero weights stay as rows.
 
-    The idf table has at most one row per bucket, so its size is bounded by the bucket count
-    and Spark may broadcast it by its measured size.
+    The idf table has at most one row per bucket, 2^20 in all, so it is always broadcast: the
+    bucket of a common word then needs no shuffle, however many documents hold it.
     """
-    return tf.join(idf.select("bucket", "idf"), "bucket").select(
+    return tf.join(F.broadcast(idf.select("bucket", "idf")), "bucket").select(
         "text_id", "bucket", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 
@@ -106,8 +107,8 @@ def vector_preview(docs: DataFrame, tf: DataFrame, weights: DataFrame, k: int =
     """The TF and TF-IDF entries of the ``k`` smallest text ids; a chosen document without
     tokens shows one row of nulls."""
     chosen = docs.select("text_id").orderBy("text_id").limit(k)
-    entries = tf.join(weights, ["text_id", "bucket"]).select("text_id", "bucket", "tf", "tfidf")
-    picked = entries.join(F.broadcast(chosen), "text_id")
+    shown = tf.join(F.broadcast(chosen), "text_id")
+    picked = shown.join(weights.join(F.broadcast(chosen), "text_id"), ["text_id", "bucket"])
     return chosen.join(picked, "text_id", "left").select("text_id", "bucket", "tf", "tfidf")
 
 
@@ -128,7 +129,7 @@ def tfidf_keywords(tokens: DataFrame, k: int = 5) -> DataFrame:
 
     idf = word_document_frequency(tokens).select("word", "idf")
     counts = _occurrences(tokens).groupBy("text_id", "word").agg(F.count("*").alias("c"))
-    weighted = counts.join(idf, "word").select(
+    weighted = counts.join(splittable(idf), "word").select(
         "text_id", "word", (F.col("c") * F.col("idf")).alias("weight")
     )
     w = Window.partitionBy("text_id").orderBy(F.desc("weight"), F.asc("word"))

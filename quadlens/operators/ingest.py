@@ -60,7 +60,7 @@ def n_terms_column(reason: Column) -> Column:
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every input row once, with ``reason`` (null for quads), ``n_terms`` and, for quads, the
-    four terms. Input columns other than ``value`` pass through unchanged."""
+    four terms. ``line`` keeps the text of rejected lines only. Input columns other than ``value`` pass through unchanged."""
     scanned = scan_lines(lines, value)
     passthrough = [c for c in scanned.columns if c not in ("line", "tokens")]
     reason = reason_column()
@@ -71,7 +71,7 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ]
     return scanned.select(
         *passthrough,
-        "line",
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
         reason.alias("reason"),
         n_terms_column(reason).alias("n_terms"),
         *terms,

@@ -8,8 +8,6 @@ id, so the split is stable and independent of partitioning.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
@@ -29,8 +27,12 @@ from quadlens.functions.terms import is_rdf_type_loose, text_id
 from quadlens.operators.literals import object_literals
 
 CHAR_FEATURES = 1 << 18
-# Most frequent predicate values kept as class-predictor features.
-PREDICATE_VOCABULARY = 1 << 18
+TEXT_CLUSTERS = 20
+
+
+def _distinct_entries(df: DataFrame, col: str) -> int:
+    """How many different values the arrays in ``col`` hold: a vocabulary that drops none."""
+    return max(1, df.select(F.explode(col)).distinct().count())
 
 
 def _held_out(id_col: Column, digits: str) -> Column:
@@ -77,6 +79,13 @@ def _decode_labels(model: PipelineModel, df: DataFrame) -> DataFrame:
     return IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(df)
 
 
+def _classify(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Predictions for every row, also where the row's own label was never seen in training:
+    the first stage, which numbers known labels, is left out."""
+    _, features, classifier = model.stages
+    return _decode_labels(model, classifier.transform(features.transform(df)))
+
+
 def fit_language_classifier(examples: DataFrame) -> PipelineModel:
     train = examples.where(~_held_out(F.col("text_id"), "012"))
     return _language_pipeline().fit(train.withColumn("grams", char_ngrams(F.col("text"))))
@@ -87,8 +96,7 @@ def evaluate_language_classifier(model: PipelineModel, examples: DataFrame) -> D
     test = examples.where(_held_out(F.col("text_id"), "012")).withColumn(
         "grams", char_ngrams(F.col("text"))
     )
-    scored = _decode_labels(model, model.transform(test))
-    return scored.select("text_id", "label", "predicted")
+    return _classify(model, test).select("text_id", "label", "predicted")
 
 
 def tag_untagged_literals(model: PipelineModel, quads: DataFrame) -> DataFrame:
@@ -102,8 +110,7 @@ def tag_untagged_literals(model: PipelineModel, quads: DataFrame) -> DataFrame:
         .withColumn("grams", char_ngrams(F.col("text")))
         .withColumn("label", F.lit(None).cast("string"))
     )
-    scored = _decode_labels(model, model.stages[2].transform(model.stages[1].transform(texts)))
-    return scored.select("text_id", "text", "predicted")
+    return _classify(model, texts).select("text_id", "text", "predicted")
 
 
 def class_examples(quads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +139,7 @@ def fit_class_predictor(labelled: DataFrame) -> PipelineModel:
         stages=[
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
             CountVectorizer(inputCol="preds", outputCol="features", binary=True,
-                            vocabSize=PREDICATE_VOCABULARY),
+                            vocabSize=_distinct_entries(train, "preds")),
             LogisticRegression(featuresCol="features", labelCol="y", maxIter=100,
                                regParam=0.01),
         ]
@@ -142,25 +149,16 @@ def fit_class_predictor(labelled: DataFrame) -> PipelineModel:
 
 def evaluate_class_predictor(model: PipelineModel, labelled: DataFrame) -> DataFrame:
     test = labelled.where(_held_out(F.col("subject_id"), "0123"))
-    scored = _decode_labels(model, model.transform(test))
-    return scored.select("subject_id", "label", "predicted")
+    return _classify(model, test).select("subject_id", "label", "predicted")
 
 
 def suggest_classes(model: PipelineModel, untyped: DataFrame) -> DataFrame:
-    feats = model.stages[1].transform(untyped)
-    scored = _decode_labels(model, model.stages[2].transform(feats))
-    return scored.select("subject", "subject_id", F.col("predicted").alias("suggested_class"))
-
+    return _classify(model, untyped).select("subject", "subject_id", F.col("predicted").alias("suggested_class"))
 
-def text_clusters(tokens: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
-    """k-means over L2-normalised TF-IDF vectors of the token lists: ``text_id, cluster``.
 
-    Without ``k``, uses about sqrt(n / 2) clusters, between 2 and 50.
-    """
+def text_clusters(tokens: DataFrame, k: int = TEXT_CLUSTERS, seed: int = 7) -> DataFrame:
+    """k-means over L2-normalised TF-IDF vectors of the token lists: ``text_id, cluster``."""
     docs = tokens.where(F.size("tokens") > 0)
-    if k is None:
-        n = docs.count()
-        k = max(2, min(50, int(math.sqrt(max(n, 1) / 2))))
     pipe = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
@@ -178,7 +176,8 @@ def topic_model(tokens: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 2
     docs = tokens.where(F.size("tokens") > 0)
     pipe = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=1 << 15, minDF=2.0),
+            CountVectorizer(inputCol="tokens", outputCol="counts", 
+                            vocabSize=_distinct_entries(docs, "tokens")),
             LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
                 topicDistributionCol="mix"),
         ]

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MASK = (1 << 63) - 1
 
+def uniform_sample(
+    lines: DataFrame,
+    size: int = 10_000,
+    seed: int = 42,
+    key: Sequence[str] = ("dump_file", "line_no"),
+) -> DataFrame:
+    """``min(size, rows)`` rows drawn uniformly without replacement.
 
-def uniform_sample(lines: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:
-    """``min(size, rows)`` rows drawn uniformly without replacement; identical rows are
-    different rows.
-
-    Every row gets a pseudo-random key from the seed and its position; the sample is the
-    ``size`` smallest keys. A threshold a few standard deviations above ``size / rows`` first
-    keeps about ``size`` candidates, so only those reach the final ordering; if too few pass, the
-    threshold is raised and the filter runs again.
+    Rows that are equal in ``key`` are copies of one line and are drawn separately. Each copy gets a
+    pseudo-random number from the seed, its key and its number among the copies, and the ``size``
+    smallest are taken. The sample depends on nothing else, such as how many tasks read the input.
+    Only keys are counted and ordered; the other columns are looked up for the lines drawn.
     """
-    n = lines.count()
-    if n <= size:
-        return lines
-    key = F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).bitwiseAND(F.lit(_MASK))
-    keyed = lines.withColumn("_u", key.cast("double") / float(1 << 63))
-    p = min(1.0, (size + 6 * math.sqrt(size) + 50) / n)
-    while True:
-        candidates = keyed.where(F.col("_u") < p)
-        if p >= 1.0 or candidates.count() >= size:
-            break
-        p = min(1.0, p * 2)
-    return candidates.orderBy("_u").limit(size).drop("_u")
+    counted = lines.groupBy(*key).agg(F.count("*").alias("_n"))
+    copies = counted.select(*key, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    drawn = (
+        copies.orderBy(F.xxhash64(F.lit(seed), *key, "_copy"), *key, "_copy")
+        .limit(size)
+        .groupBy(*key)
+        .agg(F.count("*").alias("_n"))
+    )
+    others = [c for c in lines.columns if c not in key]
+    found = (
+        lines.join(F.broadcast(drawn), list(key))
+        .groupBy(*key, "_n")
+        .agg(*(F.first(c).alias(c) for c in others))
+    )
+    return found.select(*lines.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i")).drop(
+        "_i"
+    )

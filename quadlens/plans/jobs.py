@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quadlens.functions.terms import is_rdf_type_exact
+from quadlens.functions.terms import TERM_DDL, is_rdf_type_exact
 from quadlens.operators import crawl, features, graph, literals, store
 from quadlens.operators.ingest import QUAD_COLUMNS, classify_lines
 from quadlens.sources import sinks
-from quadlens.sources.storage import latest_version, read_latest, replace_output, write_version
+from quadlens.sources.lines import read_dump_text
+from quadlens.sources.storage import complete_versions, replace_output, subfolders, write_version
+
+QUAD_SCHEMA = ", ".join(f"{name} {TERM_DDL}" for name in QUAD_COLUMNS)
 
 
 @dataclass
@@ -33,15 +36,20 @@ def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingest
     """Parse dump lines once and write quads and rejected lines as one table.
 
     Quads come back as pass-through columns plus ``subject, predicate, object, graph``; rejected
-    lines as pass-through columns plus ``line, reason, n_terms``.
+    lines as pass-through columns plus ``line, reason, n_terms``. Every line becomes one or the
+    other; the run fails if the numbers differ.
     """
     passthrough = [c for c in lines.columns if c != value]
-    classified = classify_lines(lines, value).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "quad").otherwise("error")
-    )
+    read = Observation()
+    classified = classify_lines(
+        lines.observe(read, F.count(F.lit(1)).alias("lines")), value
+    ).withColumn("outcome", F.when(F.col("reason").isNull(), "quad").otherwise("error"))
     path = write_version(classified, f"{out_root.rstrip('/')}/parsed", partition_by=["outcome"])
     spark = lines.sparkSession
-    table = spark.read.option("basePath", path).parquet(path)
+    table = spark.read.schema(classified.schema).option("basePath", path).parquet(path)
+    written = table.count()
+    if written != read.get["lines"]:
+        raise RuntimeError(f"{read.get['lines']} lines gave {written} quads and rejected lines")
     quads = table.where(F.col("outcome") == "quad").select(*passthrough, *QUAD_COLUMNS)
     errors = table.where(F.col("outcome") == "error").select(
         *passthrough, "line", "reason", "n_terms"
@@ -49,14 +57,26 @@ def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingest
     return Ingested(path, quads, errors)
 
 
-def check_ingest(lines: DataFrame, ingested: Ingested) -> bool:
-    """Every input line is either a quad or a rejected line, exactly once."""
-    counts = ingested.quads.sparkSession.read.option("basePath", ingested.path).parquet(
-        ingested.path
+def load_dump_folder(spark: SparkSession, path: str, out_root: str) -> DataFrame:
+    """Load the dump files under ``path``, plain or gzip, and report on each.
+
+    Quads and rejected lines are written under ``out_root``. One row per file: ``dump_file`` (its
+    full path), ``n_lines``, ``n_quads``, ``n_errors``, ``n_predicates`` and ``n_types``.
+    """
+    ingested = ingest_dump(read_dump_text(spark, path), out_root)
+    typed = is_rdf_type_exact(F.col("predicate"))
+    quads = ingested.quads.groupBy("dump_file").agg(
+        F.count("*").alias("n_quads"),
+        F.count_distinct("predicate").alias("n_predicates"),
+        F.count_distinct(F.when(typed, F.col("object"))).alias("n_types"),
+    )
+    errors = ingested.errors.groupBy("dump_file").agg(F.count("*").alias("n_errors"))
+    n = {c: F.coalesce(c, F.lit(0)) for c in ("n_quads", "n_errors", "n_predicates", "n_types")}
+    return quads.join(errors, "dump_file", "full_outer").select(
+        "dump_file",
+        (n["n_quads"] + n["n_errors"]).alias("n_lines"),
+        *(column.alias(name) for name, column in n.items()),
     )
-    written = counts.groupBy("outcome").count().collect()
-    total = sum(r["count"] for r in written)
-    return total == lines.count()
 
 
 def class_predicate_profile(lines: DataFrame, out_root: str) -> DataFrame:
@@ -172,16 +192,44 @@ def write_latest_snapshot(quads: DataFrame, fetches: DataFrame, out_root: str) -
     return replace_output(crawl.latest_graph_snapshot(quads, fetches), out_root)
 
 
-def apply_snapshot(initial_store: DataFrame, snapshot: DataFrame, store_root: str) -> DataFrame:
-    """Replace, graph by graph, the current store under ``store_root`` with the snapshot's
-    graphs and write the result as the store's next version.
+STORE_BUCKETS = 64
+
+
+def _in_buckets(quads: DataFrame) -> DataFrame:
+    """Quads with the store partition of their graph; graphs that aren't IRIs share one."""
+    named = F.pmod(F.xxhash64("graph.value"), F.lit(STORE_BUCKETS)).cast("int")
+    bucket = F.when(F.col("graph.kind") == "iri", named).otherwise(F.lit(-1))
+    return quads.select(*QUAD_COLUMNS, bucket.alias("bucket"))
+
+
+def read_store(spark: SparkSession, store_root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The store as of now: the newest version of each partition, or of those in ``buckets``."""
+    newest: dict[int, str] = {}
+    for version in complete_versions(spark, store_root):
+        for name in subfolders(spark, version):
+            newest[int(name.removeprefix("bucket="))] = f"{version}/{name}"
+    paths = [p for b, p in newest.items() if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], QUAD_SCHEMA)
+    return spark.read.schema(QUAD_SCHEMA).parquet(*paths)
+
+
+def apply_snapshot(
+    snapshot: DataFrame, store_root: str, initial_store: DataFrame | None = None
+) -> DataFrame:
+    """Replace, graph by graph, the graphs of ``snapshot`` in the store under ``store_root``.
 
-    The first run starts from ``initial_store``. Re-applying the same snapshot leaves the
-    store's content unchanged.
+    ``initial_store`` starts the store anew. Only the partitions that hold a graph of the snapshot
+    are written again, as a new version; all others stay as they are. Re-applying the same
+    snapshot leaves the content unchanged.
     """
     spark = snapshot.sparkSession
-    if latest_version(spark, store_root) is None:
-        write_version(initial_store.select(*QUAD_COLUMNS), store_root)
-    current = read_latest(spark, store_root)
-    merged = crawl.graph_replace_merge(current, snapshot.select(*QUAD_COLUMNS))
-    return replace_output(merged, store_root)
+    if initial_store is not None:
+        write_version(_in_buckets(initial_store), store_root, partition_by=["bucket"])
+    new = _in_buckets(snapshot)
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    if touched:
+        old = read_store(spark, store_root, touched)
+        merged = crawl.graph_replace_merge(old, new)
+        write_version(_in_buckets(merged), store_root, partition_by=["bucket"])
+    return read_store(spark, store_root)

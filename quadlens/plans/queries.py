@@ -380,11 +380,12 @@ def latest_graph_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_replace_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "graph_replace_merge")
+    """Start a store from the given one, apply the crawl's latest snapshot and return it."""
+    root = job_dir(spark, "graph_replace_merge", new_version_id())
     snapshot = jobs.write_latest_snapshot(
         _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir), f"{root}/snapshot"
     )
-    return jobs.apply_snapshot(quad_store(spark, tables_dir), snapshot, f"{root}/store")
+    return jobs.apply_snapshot(snapshot, f"{root}/store", quad_store(spark, tables_dir))
 
 
 def store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

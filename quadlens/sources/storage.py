@@ -105,6 +105,12 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def read_latest(
     spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None
 ) -> DataFrame:

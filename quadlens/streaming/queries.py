@@ -101,6 +101,7 @@ def hourly_host_quads(lines: DataFrame) -> DataFrame:
             iri_host(F.col("graph.value")).alias("host"),
             _utc_hour(F.col("landed_at")).alias("window_start"),
         )
+        .where(F.col("host").isNotNull())
         .groupBy("host", "window_start")
         .agg(F.count("*").alias("n_quads"))
     )

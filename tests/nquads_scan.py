@@ -75,10 +75,12 @@ def _term(line, i):
         return ("iri", got[0], None, None), got[1]
     if line.startswith("_:", i):
         j = i + 2
-        if j >= len(line) or not (line[j].isalnum() or line[j] == "_"):
+        if j >= len(line) or not (line[j].isalnum() or line[j] in "_:"):
             return None
         k = j + 1
-        while k < len(line) and (line[k].isalnum() or line[k] in "_-.·"):
+        while k < len(line) and (
+            line[k].isalnum() or line[k] in "_:-.·" or "\u0300" <= line[k] <= "\u036f"
+        ):
             k += 1
         while line[k - 1] == ".":
             k -= 1

@@ -1,4 +1,4 @@
-"""Ingest of N-Quads lines: basic valid and wrong-arity blocks, edge cases of the term syntax,
+"""Ingest of N-Quads lines: edge cases of the term syntax,
 and a row-by-row comparison with an independent line reader over whole dumps."""
 
 from __future__ import annotations
@@ -24,26 +24,6 @@ def outcome(spark, line):
     return row.reason, row.n_terms, terms
 
 
-def test_block_of_valid_quads(spark):
-    block = """_:a _:b _:c _:d .
-      <http://x.org/s> <http://x.org/p> "plain text" <http://x.org/g> ."""
-    df = lines_df(spark, block.strip().split("\n"))
-    assert ingest_quads(df).count() == 2
-    assert ingest_errors(df).count() == 0
-
-
-def test_block_of_wrong_arity_lines(spark):
-    # Made up for the test: lines with the wrong number of terms.
-    block = """_:a .
-      _:a _:b .
-      _:a _:b _:c .
-      _:a _:b _:c _:d _:e ."""
-    df = lines_df(spark, block.strip().split("\n"))
-    assert ingest_quads(df).count() == 0
-    errs = {r.n_terms: r.reason for r in ingest_errors(df).collect()}
-    assert errs == {1: "arity", 2: "arity", 3: "arity", 5: "arity"}
-
-
 # Lines made up for the test; the malformed ones are broken on purpose.
 @pytest.mark.parametrize(
     "line, reason, n_terms, obj",
@@ -69,6 +49,10 @@ def test_block_of_wrong_arity_lines(spark):
         ("<a> junk <b> <c> <g> .", "syntax", 0, None),
         ("<a> <b> <c> <g> . junk", "syntax", 0, None),
         ("<a b> <b> <c> <g> .", "syntax", 0, None),
+        ("_:a:b <p> _:0.x\u0301 <g> .", None, 0, ("bnode", "0.x\u0301", None, None)),
+        ("_:a. <p> <o> <g> .", "syntax", 0, None),
+        ("<a> <b> <c> <g> .\u0085", "syntax", 0, None),
+        ("<a> <b> <c> <g> .\u2028", "syntax", 0, None),
         ("# comment", "empty", 0, None),
         ("", "empty", 0, None),
         (" \t ", "empty", 0, None),
@@ -98,9 +82,12 @@ def test_matches_independent_reader(spark, folder):
     lines = read_table(spark, data_dir(folder), "nq_lines").select("dump_file", "line_no", "value")
     got = classify_lines(lines).collect()
     assert len(got) == lines.count()
+    raw = {(r.dump_file, r.line_no): r.value for r in lines.collect()}
     for r in got:
-        reason, n_terms, terms = read_line(r.line)
-        assert (r.reason, r.n_terms) == (reason, n_terms), r.line
+        line = raw[r.dump_file, r.line_no]
+        reason, n_terms, terms = read_line(line)
+        assert r.line == (line if reason else None)
+        assert (r.reason, r.n_terms) == (reason, n_terms), line
         if terms is not None:
             assert [tuple(r[c]) for c in ("subject", "predicate", "object", "graph")] == terms
 

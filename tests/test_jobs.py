@@ -12,7 +12,13 @@ from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs, queries
 from quadlens.sources import sinks
 from quadlens.sources.lines import crawl_fetches, dump_lines, quad_store
-from quadlens.sources.storage import job_dir, new_version_id, read_latest
+from quadlens.sources.storage import (
+    complete_versions,
+    job_dir,
+    new_version_id,
+    read_latest,
+    subfolders,
+)
 from tests.conftest import data_dir, normalize
 
 
@@ -74,22 +80,36 @@ def test_export_then_ingest_gives_the_terms_back(spark):
     assert bag(back) == bag(quads.where(F.col("graph").isNotNull()))
 
 
-def test_graph_replace_merge_is_idempotent(spark):
+def expected_merge(spark, tables):
+    """The store without the snapshot's graphs, and the snapshot, by plain Python."""
+    quads = ingest_quads(dump_lines(spark, tables)).drop("line_no")
+    snapshot = bag(
+        crawl.latest_graph_snapshot(quads, crawl_fetches(spark, tables)).drop("fetch_id")
+    )
+    new = {graph[1] for *_, graph in snapshot}
+    stored = bag(quad_store(spark, tables))
+    kept = {
+        q: n for q, n in stored.items() if not (q[3] and q[3][0] == "iri" and q[3][1] in new)
+    }
+    return Counter(kept) + snapshot
+
+
+def test_graph_replace_merge_starts_from_the_given_store(spark):
+    for name in ("sf0.001", "odd", "sf0.001"):
+        tables = data_dir(name)
+        assert bag(queries.graph_replace_merge(spark, tables)) == expected_merge(spark, tables)
+
+
+def test_applying_a_snapshot_again_changes_nothing_and_touches_its_partitions_only(spark):
     tables = data_dir("sf0.001")
     root = fresh(spark, "merge")
-    snapshot = jobs.write_latest_snapshot(
-        ingest_quads(dump_lines(spark, tables)).drop("line_no"), crawl_fetches(spark, tables),
-        f"{root}/snapshot",
-    )
     store_df = quad_store(spark, tables)
-    once = jobs.apply_snapshot(store_df, snapshot, f"{root}/store")
-    first = bag(once)
-    twice = jobs.apply_snapshot(store_df, snapshot, f"{root}/store")
-    assert bag(twice) == first
-    replaced = {r.value for r in snapshot.select("graph.value").distinct().collect()}
-    hit = (F.col("graph.kind") == "iri") & F.col("graph.value").isin(replaced)
-    kept = store_df.where(~F.coalesce(hit, F.lit(False)))
-    assert first == bag(kept) + bag(snapshot.drop("fetch_id"))
+    graph = store_df.where("graph.kind = 'iri'").select("graph").first()
+    snapshot = store_df.where(F.col("graph.value") == graph[0]["value"]).limit(1)
+    first = bag(jobs.apply_snapshot(snapshot, root, store_df))
+    assert bag(jobs.apply_snapshot(snapshot, root)) == first
+    versions = complete_versions(spark, root)
+    assert [len(subfolders(spark, v)) for v in versions[1:]] == [1, 1]
 
 
 def test_latest_snapshot_picks_latest_fetch(spark):
@@ -129,6 +149,8 @@ def test_uniform_sample(spark):
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
     population = Counter(map(tuple, lines.collect()))
     assert not Counter(map(tuple, a)) - population
+    spread = sampling.uniform_sample(lines.repartition(13), 500, seed=3).collect()
+    assert Counter(map(tuple, a)) == Counter(map(tuple, spread))
     small = sampling.uniform_sample(lines.limit(10), 500)
     assert small.count() == 10
 
