@@ -171,7 +171,8 @@ def near_duplicate_groups(
     distinct = cut_lineage(
         marked.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("node"))
     )
-    groups = connected_components(fingerprint_links(distinct, max_bits))
+    # The component search reads its edges more than once; the comparison must run only once.
+    groups = connected_components(cut_lineage(fingerprint_links(distinct, max_bits)))
     component = cut_lineage(
         distinct.join(groups, "node", "left").select(
             "fingerprint", F.coalesce("label", "node").alias("component_id")
