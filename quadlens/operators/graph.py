@@ -91,13 +91,12 @@ def type_predicate_join(quads: DataFrame) -> DataFrame:
     return expand_counts(_class_predicate_pairs(quads).drop("subject"))
 
 
-def predicate_bags_by_type(quads: DataFrame) -> DataFrame:
-    """Grouped class profile: per class, the bag of predicates its instances use.
+def predicate_runs_by_type(quads: DataFrame) -> DataFrame:
+    """Per class, its distinct predicates in order, each with how often instances use it.
 
-    Built from the counted profile: each class collects one entry per distinct predicate (not
-    per pair), sorted by value, kind, lang, datatype, then repeats each entry n times.
+    States the same bag as ``predicate_bags_by_type`` in a size that only the vocabulary bounds.
+    ``runs`` is sorted by the predicate's value, kind, lang and datatype, nulls first.
     """
-    counted = predicates_by_type(quads)
     entry = F.struct(
         F.col("predicate.value").alias("value"),
         F.col("predicate.kind").alias("kind"),
@@ -105,7 +104,17 @@ def predicate_bags_by_type(quads: DataFrame) -> DataFrame:
         F.col("predicate.datatype").alias("datatype"),
         F.col("n"),
     )
-    grouped = counted.groupBy("class").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return predicates_by_type(quads).groupBy("class").agg(
+        F.sort_array(F.collect_list(entry)).alias("runs")
+    )
+
+
+def predicate_bags_by_type(quads: DataFrame) -> DataFrame:
+    """Grouped class profile: per class, the bag of predicates its instances use.
+
+    Repeats each entry of ``predicate_runs_by_type`` n times, so a class's array grows with its
+    instances.
+    """
 
     def repeat(e):
         term = F.struct(
@@ -116,7 +125,9 @@ def predicate_bags_by_type(quads: DataFrame) -> DataFrame:
         )
         return F.array_repeat(term, e["n"].cast("int"))
 
-    return grouped.select("class", F.flatten(F.transform("entries", repeat)).alias("predicates"))
+    return predicate_runs_by_type(quads).select(
+        "class", F.flatten(F.transform("runs", repeat)).alias("predicates")
+    )
 
 
 def distinct_predicate_count(quads: DataFrame) -> DataFrame:

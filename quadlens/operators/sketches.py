@@ -4,25 +4,25 @@ literal length quantiles per tag and heavy-hitter words.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadlens.operators.features import word_counts
 from quadlens.operators.literals import object_literals
+from quadlens.sources.storage import cut_lineage
 
-# Candidate heavy words are at most 1 / (CANDIDATE_SHARE) distinct words: bounded, so they
-# can be broadcast to every task.
 HEAVY_SHARE = 0.001
-CANDIDATE_SHARE = 0.0005
-# Expected sampled occurrences of a word right at the heavy-hitter threshold.
-SAMPLED_AT_THRESHOLD = 400
 
 
-def approx_distinct_subjects(quads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per graph (null graph included), a HyperLogLog++ estimate of its distinct subjects."""
+def approx_distinct_subjects(quads: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per graph (null graph included), an estimate of its distinct subjects.
+
+    The sketch of a small graph holds just its subjects' hashes. It grows with the graph up to
+    2 ** ``log_registers`` bytes, for a standard error below 1 %.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64("subject"), log_registers)
     return quads.groupBy("graph").agg(
-        F.approx_count_distinct("subject", rsd=rsd).cast("double").alias("n_subjects")
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_subjects")
     )
 
 
@@ -40,29 +40,12 @@ def approx_length_quantiles(quads: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def heavy_words(tokens: DataFrame, share: float = HEAVY_SHARE, seed: int = 17) -> DataFrame:
+def heavy_words(tokens: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with their counts.
 
-    A Bernoulli sample of the token occurrences proposes candidates (words whose sampled count
-    reaches half the threshold); only candidates are then counted over all occurrences. At most
-    1 / (share / 2) words can be candidates, so the candidate list is broadcast. A heavy word is
-    missed only if its sample count falls below half its expectation of at least
-    ``SAMPLED_AT_THRESHOLD``, a probability far below 1e-9.
+    Texts are tokenized and counted once. The counts are kept, so that their total and the words
+    above the threshold both come from them.
     """
-    occurrences = tokens.select(F.explode("tokens").alias("word"))
-    total = tokens.select(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
-    if total == 0:
-        return occurrences.limit(0).select("word", F.lit(0.0).alias("n"))
-    rate = min(1.0, SAMPLED_AT_THRESHOLD / (share * total))
-    sampled = occurrences.sample(withReplacement=False, fraction=rate, seed=seed)
-    floor = math.floor(0.5 * share * total * rate)
-    candidates = (
-        sampled.groupBy("word").agg(F.count("*").alias("c")).where(F.col("c") >= max(floor, 1))
-        .select("word")
-    )
-    exact = occurrences.join(F.broadcast(candidates), "word").groupBy("word").agg(
-        F.count("*").alias("n")
-    )
-    return exact.where(F.col("n") >= F.lit(share * total)).select(
-        "word", F.col("n").cast("double").alias("n")
-    )
+    counts = cut_lineage(word_counts(tokens))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return counts.where(F.col("n") >= share * total).select("word", F.col("n").cast("double"))

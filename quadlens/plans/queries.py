@@ -8,8 +8,6 @@ columns. Queries that must save something write it under the session's shared fo
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +101,10 @@ def predicate_bags_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.predicate_bags_by_type(quad_store(spark, tables_dir))
 
 
+def predicate_runs_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.predicate_runs_by_type(quad_store(spark, tables_dir))
+
+
 def distinct_predicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.distinct_predicate_count(quad_store(spark, tables_dir))
 
@@ -488,12 +490,10 @@ def word_counts_merge(spark: SparkSession, tables_dir: str, n_batches: int = 3)
     """Fold the dump into running word counts in batches of whole dump files (then run the
     first batch again, which must change nothing) and return the counts."""
     lines = dump_lines(spark, tables_dir)
-    files = sorted(r[0] for r in lines.select("dump_file").distinct().collect())
-    step = max(1, math.ceil(len(files) / n_batches))
-    batches = [files[i:i + step] for i in range(0, len(files), step)]
+    batch_of = F.pmod(F.xxhash64("dump_file"), F.lit(n_batches))
     root = f"{job_dir(spark, 'word_counts_merge')}/run={new_version_id()}"
-    for batch in batches + batches[:1]:
-        incremental.merge_batch(lines.where(F.col("dump_file").isin(batch)), root)
+    for batch in [*range(n_batches), 0]:
+        incremental.merge_batch(lines.where(batch_of == batch), root)
     return incremental.current_counts(spark, root)
 
 
