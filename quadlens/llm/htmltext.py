@@ -7,6 +7,9 @@ paragraph inside an article counts as part of it, and a threshold from two clust
 ratios marks dense lines. The main text is the innermost part of the page that holds nearly all
 dense text, or the part marked up as the article if it holds most, without the elements that
 are never content.
+
+Forms and elements named like a sidebar or comments are not content either, unless they wrap the page:
+then they hold most of its text.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +29,10 @@ SIGMA = 1.5
 # The share of dense text that a part must hold to be taken for the main text.
 MAIN_SHARE = 0.9
 ARTICLE_SHARE = 0.5
+# The share of text outside links from which a form or a named element is a wrapper. A discussion can be
+# longer than the article above it, so it must hold nearly all.
+WRAPPER_SHARE = 0.5
+DISCUSSION_SHARE = 0.9
 
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -35,9 +43,10 @@ _BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 _PARTS = frozenset("article body div main section td".split())
+_ARTICLES = frozenset(["article", "main"])
 # Elements that never hold main text, and words in a class, id or role that say the same.
 _NEVER = frozenset(
-    "aside button canvas dialog footer form head iframe input menu nav noscript object script "
+    "aside button canvas dialog footer head iframe input menu nav noscript object script "
     "select style svg template textarea title".split()
 )
 _NEVER_NAMED = frozenset(
@@ -47,74 +56,139 @@ _NEVER_NAMED = frozenset(
     "promotion related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+_DISCUSSION = frozenset("comment comments disqus replies respond".split())
+# Names such as has-sidebar or no-comments tell what stands in or beside an element, not what it is.
+_BESIDE = re.compile(r"(?<![a-z0-9_-])(?:[\w-]*[_-])?(?:has|no|with|without)[_-][\w-]*")
 # An opening tag of these ends an open one of the same kind: their end tags may be left out.
 _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 _NAME = re.compile(r"[a-z]+")
 
 
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    parts: tuple[int, ...]  # the containers around it
+    aside: tuple[int, ...]  # the forms and named elements around it
+    links: bool  # nothing but links
+
+
+class _Element(NamedTuple):
+    tag: str
+    dropped: bool = False
+    parts: tuple[int, ...] = (0,)
+    aside: tuple[int, ...] = ()
+    link: bool = False
+    in_article: bool = False
+    # Of a form or named element: the unfinished line around it.
+    around: tuple[list[str], int, bool] | None = None
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, parts)`` per block; parts are the enclosing containers."""
+    """Collects the lines of a page; ``wrappers`` are forms and named elements to read as others."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        # Open elements: tag, whether its content is dropped, the containers around its content.
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = [("", False, (0,))]
+        self.wrappers = wrappers
+        self.lines: list[_Line] = []
+        self.open = [_Element("")]
         self.parts = 0
         self.articles: set[int] = set()
+        # The share of text above which each form or named element is a wrapper.
+        self.asides: dict[int, float] = {}
+        self.elements = 0
         self.text: list[str] = []
         self.tags = 0
+        self.links = True
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+            at = self.open[-1]
+            self.lines.append(_Line(text, self.tags, at.parts, at.aside, self.links))
             self.tags = 0
         self.text = []
+        self.links = True
+
+    def leave(self, first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        while len(self.open) > first:
+            around = self.open[-1].around
+            if around:
+                self.end_line()
+                self.text, self.tags, self.links = around
+            self.open.pop()
+
+    def wrapper_share(self, tag: str, values: dict[str, str]) -> float | None:
+        """The share that makes a wrapper of a form or an element named as no content, else none."""
+        named = " ".join(values.get(k, "") for k in ("class", "id", "role"))
+        words = _NEVER_NAMED.intersection(_NAME.findall(_BESIDE.sub(" ", named)))
+        if words:
+            return WRAPPER_SHARE if words.isdisjoint(_DISCUSSION) else DISCUSSION_SHARE
+        return WRAPPER_SHARE if tag == "form" else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            if self.open[-1][0] == "p" or (tag in _SELF_ENDING and self.open[-1][0] == tag):
-                self.open.pop()
+            if self.open[-1].tag == "p" or (tag in _SELF_ENDING and self.open[-1].tag == tag):
+                self.leave(len(self.open) - 1)
         elif tag == "br":
             self.text.append(" ")
-        _, dropped, parts = self.open[-1]
+        _, dropped, parts, aside, link, in_article, _ = self.open[-1]
         if not dropped:
             self.tags += 1
         if tag in _VOID:
             return
-        inside_article = any(t in ("article", "main") for t, _, _ in self.open)
-        dropped = dropped or tag in _NEVER or (tag == "header" and not inside_article)
-        if not dropped and attrs and tag not in ("html", "body", "article", "main"):
+        self.elements += 1
+        around = None
+        dropped = dropped or tag in _NEVER or (tag == "header" and not in_article)
+        if not dropped and (attrs or tag == "form") and tag not in ("html", "body", "article", "main"):
             values = {k: (v or "").lower() for k, v in attrs}
-            named = " ".join(values.get(k, "") for k in ("class", "id", "role"))
             dropped = (
                 "hidden" in values
                 or values.get("aria-hidden") == "true"
                 or "display:none" in values.get("style", "").replace(" ", "")
-                or not _NEVER_NAMED.isdisjoint(_NAME.findall(named))
             )
+            share = None if dropped else self.wrapper_share(tag, values)
+            if share is not None and self.elements not in self.wrappers:
+                self.asides[self.elements] = share
+                aside = (*aside, self.elements)
+                around = self.text, self.tags, self.links
+                self.text, self.tags, self.links = [], 0, True
         if tag in _PARTS:
             self.parts += 1
             parts = (*parts, self.parts)
-            if tag in ("article", "main"):
+            if tag in _ARTICLES:
                 self.articles.add(self.parts)
-        self.open.append((tag, dropped, parts))
+        in_article = in_article or tag in _ARTICLES
+        self.open.append(
+            _Element(tag, dropped, parts, aside, link or tag == "a", in_article, around)
+        )
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                if not self.open[i][1]:
-                    self.tags += 1
-                del self.open[i:]
+            if self.open[i].tag == tag:
+                counted = not self.open[i].dropped and not self.open[i].around
+                self.leave(i)
+                self.tags += counted
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        at = self.open[-1]
+        if not at.dropped:
             self.text.append(data)
+            if not at.link and self.links and not data.isspace():
+                self.links = False
+
+
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
+    parser.close()
+    parser.leave(1)
+    parser.end_line()
+    return parser
 
 
 def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -138,26 +212,48 @@ def cluster_threshold(values: np.ndarray) -> float:
         threshold = moved
 
 
+def dense_sizes(lines: list[_Line]) -> list[float]:
+    """The length of each dense line, and zero for the others."""
+    sizes = np.array([len(line.text) for line in lines], np.float64)
+    ratios = np.log1p(smoothed(sizes / np.array([max(1, line.tags) for line in lines])))
+    return np.where(ratios >= cluster_threshold(ratios), sizes, 0.0).tolist()
+
+
+def find_wrappers(page: _Lines) -> frozenset[int]:
+    """The forms and named elements that wrap the page's text instead of standing beside it."""
+    if not any(line.aside for line in page.lines):
+        return frozenset()
+    # Beside an article that is marked up as such, nothing else wraps the text.
+    if any(not line.aside and not page.articles.isdisjoint(line.parts) for line in page.lines):
+        return frozenset()
+    # One long line can leave all others sparse, so here every line counts that is not a link.
+    total, held = 0, dict.fromkeys(page.asides, 0)
+    for line in page.lines:
+        size = 0 if line.links else len(line.text)
+        total += size
+        for element in line.aside:
+            held[element] += size
+    return frozenset(e for e, share in page.asides.items() if held[e] > share * total)
+
+
 def main_text(html: str) -> str:
     """The page's main text, one block a line; white space within a block is one space."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    page = _read(html)
+    wrappers = find_wrappers(page)
+    if wrappers:
+        page = _read(html, wrappers)
+    lines = [line for line in page.lines if not line.aside]
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], np.float64)
-    ratios = np.log1p(smoothed(sizes / np.array([max(1, tags) for _, tags, _ in lines])))
-    dense = np.where(ratios >= cluster_threshold(ratios), sizes, 0.0)
+    dense = dense_sizes(lines)
     held: dict[int, float] = {}
-    for weight, (_, _, parts) in zip(dense.tolist(), lines, strict=True):
-        for part in parts:
+    for weight, line in zip(dense, lines, strict=True):
+        for part in line.parts:
             held[part] = held.get(part, 0.0) + weight
     # Containers are numbered in page order, so the innermost of a nested chain comes last.
-    articles = [p for p in parser.articles if held.get(p, 0.0) > ARTICLE_SHARE * held[0]]
+    articles = [p for p in page.articles if held.get(p, 0.0) > ARTICLE_SHARE * held[0]]
     main = max(articles or [p for p, weight in held.items() if weight >= MAIN_SHARE * held[0]])
-    return "\n".join(text for text, _, parts in lines if main in parts)
+    return "\n".join(line.text for line in lines if main in line.parts)
 
 
 def extract_text(

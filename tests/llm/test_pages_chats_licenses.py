@@ -30,6 +30,19 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='content has-sidebar'><article><p>{LONG}</p></article></div>",
+        f"<div class='post no-comments'><p>{LONG}</p></div><div class=sidebar><p>Other</p></div>",
+        f"<div class='sidebar-layout'><p>{LONG}</p><div class=comments><p>Nice</p></div></div>",
+        f"<form action='page.aspx'><div><p>{LONG}</p></div><div class=menu><a>x</a></div></form>",
+    ],
+)
+def test_wrappers_of_the_page_keep_their_text(html):
+    assert main_text(html) == LONG.strip()
+
+
 def test_page_rows(spark):
     rows = [(1, None), (2, "<p>x</p>"), (2, "<p>x</p>"), (3, "<p>" * 20_000 + "deep")]
     pages = spark.createDataFrame(rows, "text long, html string")
