@@ -4,9 +4,10 @@ The page is read as a stream of parser events and cut into lines, one for each b
 the number of tags in it. Menus and lists of links have many tags for little text, articles have
 few. The ratio of text to tags is smoothed over neighbouring lines with a Gaussian, so that a short
 paragraph inside an article counts as part of it, and a threshold from two clusters of the smoothed
-ratios marks dense lines. The main text is the innermost part of the page that holds nearly all
+ratios marks dense lines. The main part is the innermost part of the page that holds nearly all
 dense text, or the part marked up as the article if it holds most, without the elements that
-are never content.
+are never content. It is widened to the part that also takes in the headings, paragraphs, dense lines
+and articles beside it; of what is added that way, sparse lines of links are left out.
 
 Forms and elements named like a sidebar or comments are not content either, unless they wrap the page:
 then they hold most of its text.
@@ -44,6 +45,7 @@ _BLOCKS = frozenset(
 )
 _PARTS = frozenset("article body div main section td".split())
 _ARTICLES = frozenset(["article", "main"])
+_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 # Elements that never hold main text, and words in a class, id or role that say the same.
 _NEVER = frozenset(
     "aside button canvas dialog footer head iframe input menu nav noscript object script "
@@ -69,6 +71,7 @@ class _Line(NamedTuple):
     tags: int
     parts: tuple[int, ...]  # the containers around it
     aside: tuple[int, ...]  # the forms and named elements around it
+    prose: bool  # in a heading or paragraph
     links: bool  # nothing but links
 
 
@@ -77,6 +80,7 @@ class _Element(NamedTuple):
     dropped: bool = False
     parts: tuple[int, ...] = (0,)
     aside: tuple[int, ...] = ()
+    prose: bool = False
     link: bool = False
     in_article: bool = False
     # Of a form or named element: the unfinished line around it.
@@ -104,7 +108,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             at = self.open[-1]
-            self.lines.append(_Line(text, self.tags, at.parts, at.aside, self.links))
+            self.lines.append(_Line(text, self.tags, at.parts, at.aside, at.prose, self.links))
             self.tags = 0
         self.text = []
         self.links = True
@@ -133,7 +137,7 @@ class _Lines(HTMLParser):
                 self.leave(len(self.open) - 1)
         elif tag == "br":
             self.text.append(" ")
-        _, dropped, parts, aside, link, in_article, _ = self.open[-1]
+        _, dropped, parts, aside, prose, link, in_article, _ = self.open[-1]
         if not dropped:
             self.tags += 1
         if tag in _VOID:
@@ -159,9 +163,10 @@ class _Lines(HTMLParser):
             parts = (*parts, self.parts)
             if tag in _ARTICLES:
                 self.articles.add(self.parts)
+        prose = tag in _PROSE or (prose and tag not in _BLOCKS)
         in_article = in_article or tag in _ARTICLES
         self.open.append(
-            _Element(tag, dropped, parts, aside, link or tag == "a", in_article, around)
+            _Element(tag, dropped, parts, aside, prose, link or tag == "a", in_article, around)
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -253,7 +258,23 @@ def main_text(html: str) -> str:
     # Containers are numbered in page order, so the innermost of a nested chain comes last.
     articles = [p for p in page.articles if held.get(p, 0.0) > ARTICLE_SHARE * held[0]]
     main = max(articles or [p for p, weight in held.items() if weight >= MAIN_SHARE * held[0]])
-    return "\n".join(line.text for line in lines if main in line.parts)
+    menu = [line.links and not weight for weight, line in zip(dense, lines, strict=True)]
+    around = set.intersection(
+        *(
+            set(line.parts)
+            for weight, line, links in zip(dense, lines, menu, strict=True)
+            if main in line.parts
+            or weight
+            or (line.prose and not links)
+            or not page.articles.isdisjoint(line.parts)
+        )
+    )
+    return "\n".join(
+        line.text
+        for line, links in zip(lines, menu, strict=True)
+        if main in line.parts
+        or (max(around) in line.parts and (not links or not page.articles.isdisjoint(line.parts)))
+    )
 
 
 def extract_text(

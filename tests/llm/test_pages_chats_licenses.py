@@ -43,6 +43,24 @@ def test_wrappers_of_the_page_keep_their_text(html):
     assert main_text(html) == LONG.strip()
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (
+            f"<ul><li><a>Home</a></ul><div><h1>Title</h1><p>Lead</p><div>{LONG * 9}</div></div>",
+            f"Title\nLead\n{(LONG * 9).strip()}",
+        ),
+        (
+            f"<div><article><p>{LONG * 3}</p></article><article><p>{LONG * 2}</p></article></div>",
+            f"{(LONG * 3).strip()}\n{(LONG * 2).strip()}",
+        ),
+        (f"<main><h1>Title</h1><article><p>{LONG}</p></article></main>", f"Title\n{LONG.strip()}"),
+    ],
+)
+def test_text_beside_the_main_part_stays(html, text):
+    assert main_text(html) == text
+
+
 def test_page_rows(spark):
     rows = [(1, None), (2, "<p>x</p>"), (2, "<p>x</p>"), (3, "<p>" * 20_000 + "deep")]
     pages = spark.createDataFrame(rows, "text long, html string")
