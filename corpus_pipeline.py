@@ -32,17 +32,34 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return quality.score_quality(docs, field).where("kept").select(*docs.columns)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows as a written table with a key of their own, and the key's name.
+
+    Ids can be missing or repeated, so rows are told apart by the key. It is written because Spark
+    could number the rows differently each time it computes them.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.monotonically_increasing_id())
+    root = job_dir(spark, "corpus_pipeline", "keyed_rows")
+    return spark.read.parquet(write_version(keyed, root)), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group, the document with the smallest id stays."""
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group, one row with the smallest id stays; rows without an id come last."""
+    keyed, key = _with_row_keys(spark, docs)
+    groups = simhash.near_duplicate_groups(keyed, id_col=key).select(key, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first)
+    return keyed.join(kept.select(f"first.{key}"), key, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    leaks = decontaminate.find_items(docs, _table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed, key = _with_row_keys(spark, docs)
+    leaks = decontaminate.find_items(keyed, _table(spark, tables_dir, "benchmark"), id_col=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
