@@ -6,7 +6,7 @@ import pytest
 
 from quadlens.llm.chatpack import escape, pack_conversations, read_packs, unescape
 from quadlens.llm.htmltext import extract_text, main_text
-from quadlens.llm.licenses import scan_licenses
+from quadlens.llm.licenses import TEXTS_DIR, scan_licenses
 
 LONG = "This paragraph has a good many words and hardly any markup in it at all. " * 3
 
@@ -142,3 +142,32 @@ def test_licenses_by_notice_and_by_directory(spark):
         None: (None, None),
     }
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+# Made up for the test: a standard header, with its version and licence on different lines.
+GPL_HEADER = """/* draw.c - draws lines
+ * Copyright (C) 2001 A. Writer
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+
+
+def test_licenses_by_header_identifier_and_full_text(spark):
+    files = {
+        "two.c": (GPL_HEADER.format(2), "GPL-2.0"),
+        "three.c": (GPL_HEADER.format(3), "GPL-3.0"),
+        "tag.py": ("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"),
+        "later.py": ("# SPDX-License-Identifier: GPL-2.0-or-later\nimport os", "GPL-2.0"),
+        "unknown.py": ("# SPDX-License-Identifier: Unheard-Of-1.0\nimport os", None),
+    }
+    for text in TEXTS_DIR.glob("*.txt"):
+        files[f"{text.stem}/LICENSE"] = f"Copyright (c) 2001 A. Writer\n\n{text.read_text()}", text.stem
+        files[f"{text.stem}/src/code.py"] = "code", text.stem
+    table = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    found = {r["path"]: r["license"] for r in scan_licenses(table).collect()}
+    assert found == {path: name for path, (_, name) in files.items()}
