@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +21,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this Python process first asked for ``key``.
+
+    A Python worker runs many tasks, but each task unpickles its own copy of the code, so module
+    variables start afresh every time. Only what hangs on the interpreter itself stays.
+    """
+    name = "quadlens_kept_in_worker"
+    kept = vars(sys.modules.setdefault(name, ModuleType(name)))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def annotate(
     df: DataFrame,
     inputs: Sequence[str],

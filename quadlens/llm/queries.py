@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadlens.llm import bytebpe, decontaminate, htmltext, quality, simhash, toxicity, urlfilter
+from quadlens.llm import (
+    bytebpe,
+    decontaminate,
+    htmltext,
+    quality,
+    simhash,
+    tokencount,
+    toxicity,
+    urlfilter,
+)
 from quadlens.llm.tokenfiles import crc32_of_ids, read_token_files, write_token_files
 from quadlens.sources.storage import job_dir, new_version_id
 
@@ -22,6 +31,8 @@ DOCUMENT_END = 2
 # Labels of one in so many documents are never learned from, so that scores can be checked.
 HELD_OUT = 5
 TOXIC_FROM = 0.5
+# Texts with more tokens don't fit into one training sequence.
+SEQUENCE_TOKENS = 2048
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -109,3 +120,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for one sequence."""
+    counted = tokencount.count_tokens(
+        _table(spark, tables_dir, "documents"),
+        _tokenizer(tokenizer_dir, WORD_TOKENIZER),
+        keep=["doc_id"],
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)

@@ -10,8 +10,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from quadlens.llm.bytebpe import ByteBpe, decode_texts, encode_texts
+from quadlens.llm import queries
 from quadlens.llm.rangecoder import CorruptBlock, decode_block, encode_block
+from quadlens.llm.tokencount import MergeCounter, count_tokens
 from quadlens.llm.tokenfiles import crc32_of_ids, read_token_files, write_token_files
+from tests.conftest import data_dir
 
 ODD_TEXTS = [
     None,
@@ -99,3 +102,35 @@ def test_byte_tokens_of_documents(texts, documents, tokenizer_dir):
             ids = np.frombuffer(row["token_ids"], "<u4").tolist()
             assert ids == whole(row["text"] or "") and row["n_tokens"] == len(ids)
             assert bytes(row["decoded"]) == (row["text"] or "").encode()
+
+
+def test_merge_counts_equal_the_tokenizers(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer, counter = Tokenizer.from_file(path), MergeCounter(path)
+    pick = random.Random(3)
+    pieces = ["a", "b", "'re", "'s", "st", "the", "ing", "é", "É", "İ", "Σ", "1", "٣", " ", "\n"]
+    pieces += ["\x85", "\u3000", "<|endoftext|>", "<|startoftext|>", "<|end", "漢", "e\u0301", "</w>"]
+    for _ in range(3000):
+        text = "".join(pick.choices(pieces, k=pick.randrange(25)))
+        assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert counter.count("ab" * 100_000) == 100_000
+
+
+def test_token_counts_of_documents(spark, texts, documents, tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    for docs in (texts(*ODD_TEXTS), documents, documents.limit(0)):
+        counted = count_tokens(docs, path)
+        assert counted.columns == [*docs.columns, "n_bytes", "n_tokens"]
+        for row in counted.collect():
+            text = row["text"] or ""
+            tokens = tokenizer.encode(text, add_special_tokens=False).ids
+            assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), len(tokens))
+
+
+def test_token_counts_query(spark, tokenizer_dir):
+    rows = queries.token_counts(spark, data_dir("sf0.001"), tokenizer_dir)
+    assert dict(rows.dtypes) == {
+        "doc_id": "bigint", "n_bytes": "bigint", "n_tokens": "bigint", "over_limit": "boolean",
+    }
+    assert all(r["over_limit"] == (r["n_tokens"] > 2048) for r in rows.collect())
