@@ -43,7 +43,10 @@ class MergeCounter:
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         # The rank of each pair of symbols that merges.
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(layout["model"]["merges"])}
+        # Tokens of words as texts have them, and of the pieces that words are cut into: many words
+        # differ only in capitals and in the signs around them.
         self._known: dict[bytes, int] = {}
+        self._pieces: dict[str, int] = {}
 
     def count(self, text: str) -> int:
         """White space separates words, so a text has as many tokens as its words together."""
@@ -52,6 +55,7 @@ class MergeCounter:
         new = {w for w in words if w not in known}
         if len(known) + len(new) > _CACHED_WORDS:
             known.clear()
+            self._pieces.clear()
             new = set(words)
         for word in new:
             known[word] = self._count_word(word.decode())
@@ -66,7 +70,12 @@ class MergeCounter:
         found = len(parts) - 1
         for part in filter(None, parts):
             for piece, _ in self._words(self._normalized(part)):
-                found += self._merged([*piece[:-1], piece[-1] + self._word_end])
+                count = self._pieces.get(piece)
+                if count is None:
+                    count = self._merged([*piece[:-1], piece[-1] + self._word_end])
+                    if len(piece) <= _LONG_WORD:
+                        self._pieces[piece] = count
+                found += count
         return found
 
     def _merged(self, symbols: list[str | None]) -> int:
