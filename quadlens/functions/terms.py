@@ -227,3 +227,21 @@ def term_to_nquads(term: Column) -> Column:
 def text_id(text: Column) -> Column:
     """Stable document id: lower-case hex SHA-256 of the text's UTF-8 bytes."""
     return F.sha2(text, 256)
+
+
+def scoped_blank_node(term: Column, graph: Column) -> Column:
+    """``term`` with a label of its own for each graph, if it is a blank node; else unchanged.
+
+    The new label is ``b`` and, joined by dots, the old label and the fields of ``graph`` in URL-safe
+    base64, where a missing field is ``-``. So it can be decoded, is a valid label in N-Quads, and is
+    equal for equal labels of equal graphs only, whichever load they come from.
+    """
+
+    def written(text: Column) -> Column:
+        coded = F.translate(F.base64(F.encode(text, "UTF-8")), "+/=\r\n", "-_")
+        # An empty text ends in no digits, and a label must not end in a dot.
+        return F.coalesce(F.concat(coded, F.lit("_")), F.lit("-"))
+
+    fields = [written(text) for text in (term["value"], *(graph[f] for f in TERM.names))]
+    label = F.concat(F.lit("b"), F.concat_ws(".", *fields))
+    return F.when(term["kind"] == "bnode", term.withField("value", label)).otherwise(term)

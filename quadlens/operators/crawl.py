@@ -8,7 +8,7 @@ must already be free of rows logged twice (``quadlens.sources.lines.crawl_fetche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlens.functions.terms import iri_host, is_web_iri
@@ -78,6 +78,62 @@ def latest_graph_snapshot(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def document_change_history(quads: DataFrame, fetches: DataFrame) -> DataFrame:
+    """How each document's distinct triples changed from one stored fetch to the next.
+
+    One row per stored fetch: ``fetch_id, graph_iri, fetched_at, n_triples, n_added, n_removed``;
+    the last two are null for a document's first fetch. ``quads`` must carry ``dump_file``.
+
+    A document's fetches are numbered in order, and each of its triples gathers the numbers of the
+    fetches that hold it. Where a run of numbers starts, the triple was added; where one ends, it
+    was removed from the next fetch. So versions are never joined with each other, and a triple's
+    row is bounded by how often its document was fetched.
+    """
+    in_order = Window.partitionBy("graph_iri").orderBy("fetched_at", "fetch_id")
+    versions = stored_fetches(fetches).select(
+        "fetch_id", "graph_iri", "fetched_at", "dump_file",
+        F.row_number().over(in_order).alias("version"),
+    )
+    triple = ["subject", "predicate", "object"]
+    held = (
+        _graph_key(quads)
+        .select("dump_file", "graph_iri", *triple)
+        .join(versions.select("dump_file", "graph_iri", "version"), ["dump_file", "graph_iri"])
+        .groupBy("graph_iri", *triple)
+        .agg(F.collect_set("version").alias("held"))
+    )
+    one, none = F.lit(1), F.lit(0)
+
+    def change(version: Column, n: Column, added: Column, removed: Column) -> Column:
+        return F.struct(
+            version.alias("version"), n.alias("n"), added.alias("added"), removed.alias("removed")
+        )
+
+    starts = F.transform(
+        "held",
+        lambda v: change(v, one, F.when(F.array_contains("held", v - 1), 0).otherwise(1), none),
+    )
+    ends = F.transform(
+        F.filter("held", lambda v: ~F.array_contains("held", v + 1)),
+        lambda v: change(v + 1, none, none, one),
+    )
+    counted = (
+        held.select("graph_iri", F.inline(F.concat(starts, ends)))
+        .groupBy("graph_iri", "version")
+        .agg(*(F.sum(c).alias(c) for c in ("n", "added", "removed")))
+    )
+    later = F.col("version") > 1
+    # Fetches without triples have no row on the right, and ends after the last fetch none here.
+    return versions.join(counted, ["graph_iri", "version"], "left").select(
+        "fetch_id",
+        "graph_iri",
+        "fetched_at",
+        F.coalesce("n", F.lit(0)).alias("n_triples"),
+        F.when(later, F.coalesce("added", F.lit(0))).alias("n_added"),
+        F.when(later, F.coalesce("removed", F.lit(0))).alias("n_removed"),
+    )
+
+
 def crawl_frontier(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     """Web documents linked as objects but never fetched with status 200."""
     links = quads.where(

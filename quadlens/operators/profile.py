@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from quadlens.functions.terms import (
     RDFS_LABEL,
     is_exact_iri,
+    is_node,
     is_rdf_type_exact,
     is_rdf_type_loose,
     iri_host,
     is_web_iri,
     term_sort_key,
 )
+from quadlens.operators.components import splittable
 from quadlens.operators.graph import subject_predicates, subject_types
 from quadlens.operators.literals import top_k
 
@@ -52,6 +54,44 @@ def multi_typed_subjects(quads: DataFrame) -> DataFrame:
     )
 
 
+def class_link_graph(quads: DataFrame) -> DataFrame:
+    """Which classes link to which, through which predicate: ``source_class, predicate,
+    target_class, n_links``.
+
+    Links are distinct triples between nodes that are no type statements. A link counts for each
+    class of its subject with each class of its object; a node without types has the class null.
+
+    Links are counted per set of classes at either end first. Classes are only expanded at the end,
+    over distinct pairs of sets, so that a link with several classes is never multiplied.
+    """
+    sets = (
+        _subject_classes(quads)
+        .groupBy("subject")
+        .agg(F.sort_array(F.collect_list("class")).alias("classes"))
+    )
+    links = (
+        quads.where(~is_rdf_type_loose(F.col("predicate")) & is_node(F.col("object")))
+        .select("subject", "predicate", "object")
+        .distinct()
+    )
+    from_sets = (
+        links.join(splittable(sets), "subject", "left")
+        .groupBy(F.col("classes").alias("sources"), "predicate", "object")
+        .agg(F.count("*").alias("n"))
+    )
+    between_sets = (
+        from_sets.join(splittable(sets.withColumnRenamed("subject", "object")), "object", "left")
+        .groupBy("sources", "predicate", F.col("classes").alias("targets"))
+        .agg(F.sum("n").alias("n"))
+    )
+    return (
+        between_sets.select(F.explode_outer("sources").alias("source_class"), "predicate", "targets", "n")
+        .select("source_class", "predicate", F.explode_outer("targets").alias("target_class"), "n")
+        .groupBy("source_class", "predicate", "target_class")
+        .agg(F.sum("n").alias("n_links"))
+    )
+
+
 def class_cooccurrence(quads: DataFrame) -> DataFrame:
     """Pairs of IRI classes sharing instances, with the number of shared subjects.
 

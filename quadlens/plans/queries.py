@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadlens.operators import (
     components,
     crawl,
+    entities,
     features,
     graph,
     incremental,
@@ -23,6 +24,7 @@ from quadlens.operators import (
     profile,
     quality,
     sampling,
+    search,
     similarity,
     sketches,
     store,
@@ -262,6 +264,11 @@ def class_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.class_cooccurrence(quad_store(spark, tables_dir))
 
 
+def class_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The schema that the dump really follows: classes, the predicates between them, and counts."""
+    return profile.class_link_graph(ingest_quads(dump_lines(spark, tables_dir)))
+
+
 def type_predicate_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.type_predicate_variants(quad_store(spark, tables_dir))
 
@@ -369,6 +376,13 @@ def crawl_fetch_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triples added and removed between a document's fetches, to decide how often to fetch it."""
+    return crawl.document_change_history(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
+    )
+
+
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.crawl_frontier(quad_store(spark, tables_dir), crawl_fetches(spark, tables_dir))
 
@@ -404,6 +418,20 @@ def sameas_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.sameas_clusters(ingest_quads(dump_lines(spark, tables_dir)))
 
 
+def consolidate_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl with one identifier per real-world thing, written as a table."""
+    quads = cut_lineage(_dump_quads(spark, tables_dir).drop("dump_file"))
+    return replace_output(
+        entities.consolidate_entities(quads), job_dir(spark, "consolidate_entities")
+    )
+
+
+def scope_blank_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump's quads with blank nodes kept apart by document, written as a table."""
+    quads = ingest_quads(dump_lines(spark, tables_dir))
+    return replace_output(entities.scope_blank_nodes(quads), job_dir(spark, "scope_blank_nodes"))
+
+
 def subclass_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.subclass_inferred_types(ingest_quads(dump_lines(spark, tables_dir)))
 
@@ -448,6 +476,18 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_texts(_tokens(spark, tables_dir))
 
 
+def entity_search(
+    spark: SparkSession, tables_dir: str, query: str = "museum by the river"
+) -> DataFrame:
+    """Index the English texts and find the resources that match ``query`` best.
+
+    ``search.search`` on the same folder answers further queries from the index written here.
+    """
+    root = job_dir(spark, "entity_search")
+    search.write_index(quad_store(spark, tables_dir), _tokens(spark, tables_dir), root)
+    return search.search(spark, root, query)
+
+
 # --- learning ---------------------------------------------------------------------------------
 
 
