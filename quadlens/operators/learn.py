@@ -20,6 +20,7 @@ from pyspark.ml.feature import (
     StringIndexer,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from quadlens.operators.literals import object_literals
 
 CHAR_FEATURES = 1 << 18
 TEXT_CLUSTERS = 20
+# Lead of the best language over the second, in units of log likelihood, beyond which all count alike.
+FULL_LEAD = 100.0
+LEAD_STEP = 0.5
 
 
 def _distinct_entries(df: DataFrame, col: str) -> int:
@@ -113,6 +117,46 @@ def tag_untagged_literals(model: PipelineModel, quads: DataFrame) -> DataFrame:
     return _classify(model, texts).select("text_id", "text", "predicted")
 
 
+def _with_lead(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """``examples`` with ``predicted`` and ``lead``, how far it is ahead of the second language."""
+    scores = F.sort_array(vector_to_array("rawPrediction"), asc=False)
+    lead = F.least(F.try_element_at(scores, F.lit(1)) - F.try_element_at(scores, F.lit(2)), F.lit(FULL_LEAD))
+    classified = _classify(model, examples.withColumn("grams", char_ngrams(F.col("text"))))
+    return classified.select(
+        "text_id", "text", "label", "predicted",
+        (F.floor(F.coalesce(lead, F.lit(0.0)) / LEAD_STEP) * LEAD_STEP).alias("lead"),
+    )
+
+
+def calibrate_language_classifier(
+    model: PipelineModel, examples: DataFrame
+) -> IsotonicRegressionModel:
+    """How often a prediction with some lead is right, measured on held-out examples.
+
+    Naive Bayes is far too sure of itself: it counts every n-gram as if it stood alone. The measured
+    shares are fitted per step of the lead, whose number doesn't grow with the examples.
+    """
+    held_out = _with_lead(model, examples.where(_held_out(F.col("text_id"), "012")))
+    right = held_out.groupBy("lead").agg(
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("right"),
+        F.count("*").cast("double").alias("n"),
+    )
+    return IsotonicRegression(featuresCol="lead", labelCol="right", weightCol="n").fit(right)
+
+
+def language_mismatches(
+    model: PipelineModel,
+    calibration: IsotonicRegressionModel,
+    examples: DataFrame,
+    min_confidence: float = 0.9,
+) -> DataFrame:
+    """Examples whose text the classifier surely takes for another language than their tag says:
+    ``text_id, text, label, predicted, confidence``."""
+    doubtful = _with_lead(model, examples).where(F.col("predicted") != F.col("label"))
+    sure = calibration.setPredictionCol("confidence").transform(doubtful)
+    return sure.where(F.col("confidence") >= min_confidence).drop("lead")
+
+
 def class_examples(quads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Subjects with exactly one distinct class value and at least one property quad
     (``subject_id, label, preds``), and subjects with property quads but no type quad."""

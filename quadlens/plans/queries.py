@@ -503,6 +503,19 @@ def language_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.evaluate_language_classifier(model, examples)
 
 
+def literal_language_mismatch(
+    spark: SparkSession, tables_dir: str, min_confidence: float = 0.9
+) -> DataFrame:
+    """Tagged literals whose text is surely in another language, for cleaning language tags."""
+    examples = replace_output(
+        learn.language_examples(quad_store(spark, tables_dir)),
+        job_dir(spark, "literal_language_mismatch"),
+    )
+    model = learn.fit_language_classifier(examples)
+    calibration = learn.calibrate_language_classifier(model, examples)
+    return learn.language_mismatches(model, calibration, examples, min_confidence)
+
+
 def class_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on singly-typed subjects, save the model, suggest classes for untyped subjects, and
     return the held-out evaluation rows."""

@@ -170,3 +170,34 @@ def test_star_components(spark):
     edges = spark.range(1, 3000).selectExpr("id as src", "id % 3 as dst").where("src != dst")
     found = Counter(r.label for r in connected_components(edges).collect())
     assert found == Counter(r % 3 if r > 2 else r for r in range(3000))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_language_mismatches_by_the_words_of_each_language(spark, folder):
+    examples = learn.language_examples(quad_store(spark, data_dir(folder))).collect()
+    rows = queries.literal_language_mismatch(spark, data_dir(folder)).collect()
+    by_word = defaultdict(Counter)
+    words = {(r["text_id"], r["label"]): set(r["text"].lower().split()) for r in examples}
+    for (_, label), found in words.items():
+        for word in found:
+            by_word[word][label] += 1
+    assert len(rows) >= 20
+    assert all(r["predicted"] != r["label"] and 0.9 <= r["confidence"] <= 1 for r in rows)
+    fitting = [
+        sum(by_word[w][r["predicted"]] > by_word[w][r["label"]] for w in found) * 2 > len(found)
+        for r in rows
+        for found in [words[r["text_id"], r["label"]]]
+    ]
+    assert sum(fitting) >= 0.8 * len(fitting)
+    labels = {label for _, label in words}
+    clear = {
+        key
+        for key, found in words.items()
+        if len(found) >= 3
+        and any(
+            all(by_word[w][other] >= 5 * by_word[w][key[1]] for w in found)
+            for other in labels - {key[1]}
+        )
+    }
+    reported = clear & {(r["text_id"], r["label"]) for r in rows}
+    assert len(clear) >= 20 and len(reported) >= 0.8 * len(clear)
