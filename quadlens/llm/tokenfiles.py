@@ -8,7 +8,9 @@ parts follow each other in document order, and so do the blocks within one.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,11 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadlens.llm.batches import kept_in_worker
 from quadlens.llm.rangecoder import decode_block, encode_block
 
 # A block is closed once it holds this many ids; one longer document makes a longer block.
 BLOCK_IDS = 1 << 20
-_CACHED_WORDS = 400_000
+# Words whose ids a Python worker keeps, from one task to the next; longer ones are not kept.
+_CACHED_WORDS = 1_000_000
 _LONG_WORD = 64
 _SLICE_ROWS = 1000
 
@@ -30,38 +34,40 @@ BLOCKS = (
 )
 
 
-def word_encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
-    """Encode a text with a tokenizer that drops white space, one word at a time.
+class WordEncoder:
+    """Encodes texts with a tokenizer that drops white space, one word at a time.
 
     Such a tokenizer never looks across ASCII white space, so a text's ids are those of its
     words in a row. Words repeat; each is encoded once as long as it stays in the cache.
     """
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
-
-    def encode(text: str) -> np.ndarray:
-        words = text.encode().split()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        coded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, coded, strict=True)}
-        if len(known) + len(found) > _CACHED_WORDS:
-            found |= {w: known[w] for w in words if w in known}
+
+    def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._tokenizer.encode_special_tokens = True
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; words that none had before go to the tokenizer in one batch."""
+        known = self._known
+        split = [text.encode().split() for text in texts]
+        words = set().union(*split)
+        new = list(words.difference(known))
+        if len(known) + len(new) > _CACHED_WORDS:
             known.clear()
-        known.update(found)
-        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+            new = list(words)
+        coded = self._tokenizer.encode_batch_fast(
+            [w.decode() for w in new], add_special_tokens=False
+        )
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, coded, strict=True))
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "I") for words in split]
         for w in new:
             if len(w) > _LONG_WORD:
                 del known[w]
         return ids
 
-    return encode
-
 
 def write_token_files(
     docs: DataFrame,
@@ -85,7 +91,7 @@ def write_token_files(
     )
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_path)
+        encoder = kept_in_worker(("ids", tokenizer_path), lambda: WordEncoder(tokenizer_path))
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4")
         docs: list[int | None] = []
@@ -107,8 +113,9 @@ def write_token_files(
         for batch in stream:
             for at in range(0, batch.num_rows, _SLICE_ROWS):
                 rows = batch.slice(at, _SLICE_ROWS)
-                for doc, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-                    ids += [encode(text or ""), end]
+                names, texts = (c.to_pylist() for c in rows.columns)
+                for doc, coded in zip(names, encoder.encode([t or "" for t in texts]), strict=True):
+                    ids += [coded, end]
                     docs.append(doc)
                     sizes.append(len(ids[-2]) + 1)
                     held += sizes[-1]
