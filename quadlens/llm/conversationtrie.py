@@ -52,21 +52,18 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         F.length(text).cast("long").alias("chars"),
     )
     ordered = Ordered(rows, ["conv_id"], ["turn", "turn1", "turn2"])
-    ordered.add("before", "sum", F.lit(1))
+    ordered.add(before=("sum", F.lit(1)))
     depth = F.col("before") + 1
     own = [F.xxhash64(depth, "turn1", "turn2"), F.xxhash64(depth, "turn2", "turn1")]
-    ordered.add("parent1", "xor", own[0])
-    ordered.add("parent2", "xor", own[1])
-    return stored(
-        ordered.rows.select(
-            "conv_id",
-            depth.alias("depth"),
-            F.col("parent1").bitwiseXOR(own[0]).alias("prefix1"),
-            F.col("parent2").bitwiseXOR(own[1]).alias("prefix2"),
-            "parent1",
-            "parent2",
-            "chars",
-        )
+    ordered.add(parent1=("xor", own[0]), parent2=("xor", own[1]))
+    return ordered.rows.select(
+        "conv_id",
+        depth.alias("depth"),
+        F.col("parent1").bitwiseXOR(own[0]).alias("prefix1"),
+        F.col("parent2").bitwiseXOR(own[1]).alias("prefix2"),
+        "parent1",
+        "parent2",
+        "chars",
     )
 
 
@@ -93,14 +90,15 @@ def _nodes(prefixes: DataFrame, conversations: DataFrame) -> DataFrame:
         F.col("prefix2").alias("parent2"),
         F.col("conv_id").alias("parent_conv_id"),
     )
-    return nodes.join(parents, ["depth", "parent1", "parent2"], "left").drop("parent1", "parent2")
+    named = nodes.join(parents, ["depth", "parent1", "parent2"], "left")
+    return stored(named.drop("parent1", "parent2"))
 
 
 def _with_neighbours(nodes: DataFrame) -> DataFrame:
     """Add ``n_children``, ``last_child`` and ``previous``, the sibling before, by id."""
     children = nodes.where("depth > 0")
     siblings = Ordered(children, ["depth", "parent_conv_id"], ["conv_id"])
-    siblings.add("previous", "max", F.col("conv_id"))
+    siblings.add(previous=("max", F.col("conv_id")))
     totals = children.groupBy(
         (F.col("depth") - 1).alias("depth"), F.col("parent_conv_id").alias("conv_id")
     ).agg(F.count("*").alias("n_children"), F.max("conv_id").alias("last_child"))
@@ -228,8 +226,7 @@ def _subtree_totals(nodes: DataFrame, block_nodes: int) -> DataFrame:
     tour = Ordered(
         arcs.select("conv_id", "depth", "leaving", "leaves", "saved", "position"), [], ["position"]
     )
-    tour.add("leaves_before", "sum", F.col("leaves"))
-    tour.add("saved_before", "sum", F.col("saved"))
+    tour.add(leaves_before=("sum", F.col("leaves")), saved_before=("sum", F.col("saved")))
     sign = F.when(F.col("leaving"), 1).otherwise(-1)
     return tour.rows.groupBy("conv_id", "depth").agg(
         F.sum(sign * F.col("leaves_before")).alias("n_leaves"),
@@ -244,7 +241,7 @@ def _digests(ends: DataFrame, group: list[str]) -> DataFrame:
     thousand times fewer than ids, go through one task in a row.
     """
     ordered = Ordered(ends, group, ["conv_id"])
-    ordered.add("place", "sum", F.lit(1))
+    ordered.add(place=("sum", F.lit(1)))
     texts = (
         ordered.rows.groupBy(*group, F.floor(F.col("place") / DIGEST_IDS).alias("piece"))
         .agg(F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))

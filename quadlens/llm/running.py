@@ -45,12 +45,14 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self._rows.drop(_PART)
 
-    def add(self, name: str, kind: str, of: Column) -> None:
-        """Add ``name``: the ``kind`` of ``of`` over all earlier rows of the same segment.
+    def add(self, **totals: tuple[str, Column]) -> None:
+        """Add a column for each of ``totals``, given as a kind and what to total.
 
-        ``kind`` is sum, max or xor. A first row has 0, or null for max.
+        It holds that total over all earlier rows of the same segment. Kinds are sum, max and xor.
+        A first row has 0, or null for max. The result is stored, so that a later call that builds
+        on it repeats no work.
         """
-        total, rows, key = _AGGREGATES[kind], self._rows, [_PART, *self._segment]
+        rows, key = self._rows, [_PART, *self._segment]
         segment = F.struct(F.lit(0), *self._segment)
         # Only the last segment of a task can go on in the next one.
         last = rows.groupBy(_PART).agg(F.max(segment).alias("last"))
@@ -58,19 +60,28 @@ class Ordered:
             rows.join(F.broadcast(last), _PART)
             .where(segment == F.col("last"))
             .groupBy(*key)
-            .agg(total(of).alias("total"))
+            .agg(*(_AGGREGATES[kind](of).alias(name) for name, (kind, of) in totals.items()))
         )
         so_far = Window.partitionBy(*self._segment).orderBy(_PART)
         carried = ends.select(
             F.lead(_PART).over(Window.orderBy(_PART)).alias(_PART),
             *self._segment,
-            total("total").over(so_far).alias("carried"),
+            *(
+                _AGGREGATES[kind](name).over(so_far).alias(f"{name}__before")
+                for name, (kind, _) in totals.items()
+            ),
         )
         here = Window.partitionBy(*key).orderBy(*self._order)
         here = here.rowsBetween(Window.unboundedPreceding, -1)
-        self._rows = (
-            rows.withColumn("here", total(of).over(here))
-            .join(F.broadcast(carried), key, "left")
-            .withColumn(name, _together(kind, F.col("carried"), F.col("here")))
-            .drop("here", "carried")
+        added = rows.select(
+            "*", *(_AGGREGATES[kind](of).over(here).alias(name) for name, (kind, of) in totals.items())
+        ).join(F.broadcast(carried), key, "left")
+        self._rows = stored(
+            added.select(
+                *rows.columns,
+                *(
+                    _together(kind, F.col(f"{name}__before"), F.col(name)).alias(name)
+                    for name, (kind, _) in totals.items()
+                ),
+            )
         )

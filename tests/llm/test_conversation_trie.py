@@ -18,8 +18,8 @@ def test_running_totals_over_long_and_short_segments(spark):
     rows = [(s, i, pick.randrange(-50, 50)) for s, n in ((0, 3), (1, 900), (2, 1), (3, 40)) for i in range(n)]
     pick.shuffle(rows)
     ordered = Ordered(spark.createDataFrame(rows, "s int, i int, v long"), ["s"], ["i"])
-    for kind in ("sum", "max", "xor"):
-        ordered.add(kind, kind, F.col("v"))
+    ordered.add(sum=("sum", F.col("v")), max=("max", F.col("v")))
+    ordered.add(xor=("xor", F.col("v")))
     found = {(r["s"], r["i"]): (r["sum"], r["max"], r["xor"]) for r in ordered.rows.collect()}
     assert len(found) == len(rows)
     for s in range(4):
