@@ -90,7 +90,8 @@ def _notices(text: Column, is_license: Column) -> Column:
     comments = F.array_join(
         F.transform(lines, lambda x: F.when(x.rlike(_COMMENT), x).otherwise("")), "\n"
     )
-    blank, wordless = r"\n(?:[ \t\r]*\n)+", r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+    # Possessive, because Java recurses once for each repetition that it may have to give back.
+    blank, wordless = r"\n(?:[ \t\r]*+\n)++", r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
     parts = F.concat(
         lines, F.split(text, wordless), F.split(comments, blank), F.split(comments, wordless)
     )
