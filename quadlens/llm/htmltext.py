@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -69,8 +70,8 @@ _NAME = re.compile(r"[a-z]+")
 class _Line(NamedTuple):
     text: str
     tags: int
-    parts: tuple[int, ...]  # the containers around it
-    aside: tuple[int, ...]  # the forms and named elements around it
+    part: int  # the innermost container around it
+    aside: int  # the innermost form or named element around it, or 0
     prose: bool  # in a heading or paragraph
     links: bool  # nothing but links
 
@@ -78,8 +79,8 @@ class _Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     dropped: bool = False
-    parts: tuple[int, ...] = (0,)
-    aside: tuple[int, ...] = ()
+    part: int = 0
+    aside: int = 0
     prose: bool = False
     link: bool = False
     in_article: bool = False
@@ -88,17 +89,25 @@ class _Element(NamedTuple):
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page; ``wrappers`` are forms and named elements to read as others."""
+    """Collects the lines of a page; ``wrappers`` are forms and named elements to read as others.
+
+    Containers are numbered as they open, so those inside one follow it without a gap. Each keeps
+    only the number of the one around it, which makes deeply nested pages cost no more than flat ones.
+    """
 
     def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.wrappers = wrappers
         self.lines: list[_Line] = []
         self.open = [_Element("")]
-        self.parts = 0
+        self.open_tags: Counter[str] = Counter()
+        # By container: the one around it, and whether it is an article or in one.
+        self.outer = [0]
+        self.in_article = [False]
         self.articles: set[int] = set()
-        # The share of text above which each form or named element is a wrapper.
-        self.asides: dict[int, float] = {}
+        # Of each form and named element, the share of text above which it is a wrapper, and the
+        # one around it.
+        self.asides: dict[int, tuple[float, int]] = {}
         self.elements = 0
         self.text: list[str] = []
         self.tags = 0
@@ -108,7 +117,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             at = self.open[-1]
-            self.lines.append(_Line(text, self.tags, at.parts, at.aside, at.prose, self.links))
+            self.lines.append(_Line(text, self.tags, at.part, at.aside, at.prose, self.links))
             self.tags = 0
         self.text = []
         self.links = True
@@ -120,7 +129,7 @@ class _Lines(HTMLParser):
             if around:
                 self.end_line()
                 self.text, self.tags, self.links = around
-            self.open.pop()
+            self.open_tags[self.open.pop().tag] -= 1
 
     def wrapper_share(self, tag: str, values: dict[str, str]) -> float | None:
         """The share that makes a wrapper of a form or an element named as no content, else none."""
@@ -137,7 +146,7 @@ class _Lines(HTMLParser):
                 self.leave(len(self.open) - 1)
         elif tag == "br":
             self.text.append(" ")
-        _, dropped, parts, aside, prose, link, in_article, _ = self.open[-1]
+        _, dropped, part, aside, prose, link, in_article, _ = self.open[-1]
         if not dropped:
             self.tags += 1
         if tag in _VOID:
@@ -154,24 +163,28 @@ class _Lines(HTMLParser):
             )
             share = None if dropped else self.wrapper_share(tag, values)
             if share is not None and self.elements not in self.wrappers:
-                self.asides[self.elements] = share
-                aside = (*aside, self.elements)
+                self.asides[self.elements] = share, aside
+                aside = self.elements
                 around = self.text, self.tags, self.links
                 self.text, self.tags, self.links = [], 0, True
         if tag in _PARTS:
-            self.parts += 1
-            parts = (*parts, self.parts)
+            self.outer.append(part)
+            self.in_article.append(self.in_article[part] or tag in _ARTICLES)
+            part = len(self.outer) - 1
             if tag in _ARTICLES:
-                self.articles.add(self.parts)
+                self.articles.add(part)
         prose = tag in _PROSE or (prose and tag not in _BLOCKS)
         in_article = in_article or tag in _ARTICLES
+        self.open_tags[tag] += 1
         self.open.append(
-            _Element(tag, dropped, parts, aside, prose, link or tag == "a", in_article, around)
+            _Element(tag, dropped, part, aside, prose, link or tag == "a", in_article, around)
         )
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 counted = not self.open[i].dropped and not self.open[i].around
@@ -229,16 +242,19 @@ def find_wrappers(page: _Lines) -> frozenset[int]:
     if not any(line.aside for line in page.lines):
         return frozenset()
     # Beside an article that is marked up as such, nothing else wraps the text.
-    if any(not line.aside and not page.articles.isdisjoint(line.parts) for line in page.lines):
+    if any(not line.aside and page.in_article[line.part] for line in page.lines):
         return frozenset()
     # One long line can leave all others sparse, so here every line counts that is not a link.
     total, held = 0, dict.fromkeys(page.asides, 0)
     for line in page.lines:
         size = 0 if line.links else len(line.text)
         total += size
-        for element in line.aside:
-            held[element] += size
-    return frozenset(e for e, share in page.asides.items() if held[e] > share * total)
+        if line.aside:
+            held[line.aside] += size
+    for element, (_, outer) in reversed(page.asides.items()):
+        if outer:
+            held[outer] += held[element]
+    return frozenset(e for e, (share, _) in page.asides.items() if held[e] > share * total)
 
 
 def main_text(html: str) -> str:
@@ -251,29 +267,35 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     dense = dense_sizes(lines)
-    held: dict[int, float] = {}
+    outer, articles = page.outer, page.in_article
+    held, last = [0.0] * len(outer), list(range(len(outer)))
     for weight, line in zip(dense, lines, strict=True):
-        for part in line.parts:
-            held[part] = held.get(part, 0.0) + weight
+        held[line.part] += weight
+    for part in range(len(outer) - 1, 0, -1):
+        held[outer[part]] += held[part]
+        last[outer[part]] = max(last[outer[part]], last[part])
+
     # Containers are numbered in page order, so the innermost of a nested chain comes last.
-    articles = [p for p in page.articles if held.get(p, 0.0) > ARTICLE_SHARE * held[0]]
-    main = max(articles or [p for p, weight in held.items() if weight >= MAIN_SHARE * held[0]])
+    tops = [p for p in page.articles if held[p] > ARTICLE_SHARE * held[0]]
+    main = max(tops or [p for p, weight in enumerate(held) if weight >= MAIN_SHARE * held[0]])
     menu = [line.links and not weight for weight, line in zip(dense, lines, strict=True)]
-    around = set.intersection(
-        *(
-            set(line.parts)
-            for weight, line, links in zip(dense, lines, menu, strict=True)
-            if main in line.parts
-            or weight
-            or (line.prose and not links)
-            or not page.articles.isdisjoint(line.parts)
-        )
-    )
+    wanted = [
+        line.part
+        for weight, line, links in zip(dense, lines, menu, strict=True)
+        if main <= line.part <= last[main]
+        or weight
+        or (line.prose and not links)
+        or articles[line.part]
+    ]
+    # The innermost container that holds them all.
+    around = min(wanted)
+    while last[around] < max(wanted):
+        around = outer[around]
     return "\n".join(
         line.text
         for line, links in zip(lines, menu, strict=True)
-        if main in line.parts
-        or (max(around) in line.parts and (not links or not page.articles.isdisjoint(line.parts)))
+        if main <= line.part <= last[main]
+        or (around <= line.part <= last[around] and (not links or articles[line.part]))
     )
 
 

@@ -171,3 +171,16 @@ def test_licenses_by_header_identifier_and_full_text(spark):
     table = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
     found = {r["path"]: r["license"] for r in scan_licenses(table).collect()}
     assert found == {path: name for path, (_, name) in files.items()}
+
+
+def test_licenses_in_texts_with_very_many_blank_and_ruled_lines(spark):
+    notice = "Released under the MIT License"
+    texts = [notice + "\n" * 100_000 + "end", notice + "\n" + "----\n" * 100_000 + "end"]
+    table = spark.createDataFrame([(f"f{i}", t) for i, t in enumerate(texts)], "path string, text string")
+    assert {r["license"] for r in scan_licenses(table).collect()} == {"MIT"}
+
+
+def test_page_text_takes_linear_time_in_nested_and_stray_tags():
+    for opened in ("<div>x ", "<div class=has-sidebar>x "):
+        assert main_text(opened * 50_000) == "\n".join("x" * 50_000)
+    assert main_text("<div>" * 50_000 + "text" + "</b>" * 50_000) == "text"
