@@ -6,6 +6,8 @@ that of its shingles, those with the smallest hashes: one of them stands in ever
 holds the item. Items are partitioned by size, since both the signature's length and the smallest
 document that can hold an item depend on it. Documents are read once and their shingle hashes
 looked up among all signatures; each hit is then verified by exact containment of the words.
+Items of fewer than five words are looked up as one sequence of all their words. Scripts without
+spaces between words are cut into characters, on both sides.
 
 Items are a query set. They are taken in blocks of bounded size, so any number of them works.
 """
@@ -28,14 +30,19 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # Characters of items that are sent to the executors at once, on average.
 BLOCK_CHARS = 20_000_000
-_WORD = re.compile(r"\w+")
+# An item of one word would be found in every text that happens to use it.
+MIN_ITEM_WORDS = 2
+# Thai, Lao, Myanmar, Khmer, kana and Han, in which spaces don't separate words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _CACHED_WORDS = 400_000
 _FILTER_BITS = 22
 _SLICE_ROWS = 1000
 
 
 def words_of(text: str | None) -> list[str]:
-    """A text's words for matching: letters, digits and underscores, in lower case."""
+    """A text's words for matching: runs of letters, digits and underscores, in lower case, and
+    single characters of scripts without spaces."""
     return _WORD.findall((text or "").lower())
 
 
@@ -104,6 +111,16 @@ class ItemIndex:
         return [(item, share) for item, share in shares if share >= self.share]
 
 
+def _by_length(items: list[tuple], size: int) -> dict[int, list[tuple]]:
+    """Items by the length of their shingles: ``size``, or all their words if they have fewer."""
+    parts: dict[int, list[tuple]] = defaultdict(list)
+    for item, text in items:
+        words = len(words_of(text))
+        if words >= MIN_ITEM_WORDS:
+            parts[min(words, size)].append((item, text))
+    return parts
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -117,7 +134,8 @@ def find_items(
 ) -> DataFrame:
     """Every document and item where the document holds the item: ids and ``containment``.
 
-    Texts without ``shingle_words`` words, null ones included, hold nothing and are held nowhere.
+    Items of fewer than ``MIN_ITEM_WORDS`` words, null ones included, are held nowhere; a null text holds
+    nothing.
     Repeated rows of either table give repeated rows.
     """
     wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
@@ -134,15 +152,18 @@ def find_items(
         sent = sc.broadcast([(r["item"], r["text"]) for r in part.collect()])
 
         def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(sent.value, shingle_words, min_containment)
-            hasher = ShingleHasher(shingle_words)
+            searches = [
+                (ItemIndex(part, size, min_containment), ShingleHasher(size))
+                for size, part in _by_length(sent.value, shingle_words).items()
+            ]
             for batch in stream:
                 for at in range(0, batch.num_rows, _SLICE_ROWS):
                     rows = []
                     ids, texts = (c.to_pylist() for c in batch.slice(at, _SLICE_ROWS).columns)
                     for doc, text in zip(ids, texts, strict=True):
                         words = words_of(text)
-                        rows += [(doc, *hit) for hit in index.find(words, hasher(words))]
+                        for index, hasher in searches:
+                            rows += [(doc, *hit) for hit in index.find(words, hasher(words))]
                     columns = list(zip(*rows, strict=True)) or [[], [], []]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)],
