@@ -68,17 +68,20 @@ def _leaning(groups: DataFrame) -> Column:
     )
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(
+    outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES
+) -> DataFrame:
     """Posterior ``mean`` and ``lower`` bound of the blocked share for every ``host``.
 
     ``outcomes`` has ``host`` and ``bad``: 1 for a blocked page, 0 for an allowed one, null for
-    a page without a known outcome, whose host is still returned.
+    a page without a known outcome, whose host is still returned. ``long_suffixes`` are the public
+    suffixes of two labels; sites below any other one would count as one domain.
     """
     suffix = F.when(
-        F.substring_index("host", ".", -2).isin(*LONG_SUFFIXES), F.substring_index("host", ".", -2)
+        F.substring_index("host", ".", -2).isin(*long_suffixes), F.substring_index("host", ".", -2)
     ).otherwise(F.substring_index("host", ".", -1))
     domain = F.when(
-        F.substring_index("host", ".", -2).isin(*LONG_SUFFIXES), F.substring_index("host", ".", -3)
+        F.substring_index("host", ".", -2).isin(*long_suffixes), F.substring_index("host", ".", -3)
     ).otherwise(F.substring_index("host", ".", -2))
     counts = [F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")]
     again = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
@@ -101,19 +104,30 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    id_col: str = "page_id",
+    url_col: str = "url",
+    outcomes: DataFrame | None = None,
+    long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """One row per page: its id, ``host``, ``path``, ``rule``, ``verdict``, ``blocked_share``.
 
-    ``verdict`` is allow or block: the longest fitting rule's, else the host's. Pages whose URL is
+    ``verdict`` is allow or block: the longest fitting rule's, else the host's. Hosts are judged by
+    ``outcomes``, pages labelled before: ``url`` and ``bad``, 1 or 0. Without it, the pages that a rule
+    decides are the outcomes. Pages whose URL is
     null or has no ``://`` share the empty host. Repeated rows are all returned.
     """
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     host, path = split_url(F.col("url"))
     parts = urls.select("id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("found", rule_column(rules, F.col("host"), F.col("path")))
-    outcomes = ruled.select("host", (F.col("found.verdict") == "block").cast("int").alias("bad"))
-    reputation = cut_lineage(host_reputation(outcomes))
+    if outcomes is None:
+        known = ruled.select("host", (F.col("found.verdict") == "block").cast("int").alias("bad"))
+    else:
+        known = outcomes.select(split_url(F.col("url"))[0].alias("host"), "bad")
+        known = known.unionByName(ruled.select("host", F.lit(None).cast("int").alias("bad")))
+    reputation = cut_lineage(host_reputation(known, long_suffixes))
     own = F.when(F.col("lower") > MAX_BLOCKED_SHARE, "block").otherwise("allow")
     return ruled.join(reputation, "host").select(
         F.col("id").alias(id_col),

@@ -134,10 +134,18 @@ def test_leaks_of_edited_and_odd_items(spark, texts):
     )
     found = sorted(map(tuple, find_items(docs, items).collect()))
     share = 51 / 56
-    assert found == [(2, 1, share), (2, 1, share), (2, 4, 1.0)]
+    assert found == [(2, 1, share), (2, 1, share), (2, 4, 1.0), (4, 3, 1.0)]
     assert find_items(docs, items.limit(0)).count() == find_items(docs.limit(0), items).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark, texts):
+    docs = texts("so France is, Paris!", "is france Paris", "前文。这座老桥的北端有一座小石塔。后文", "这座桥", "塔 老桥的", "yes")
+    items = [(1, "France is Paris"), (2, "这座老桥的北端有一座小石塔"), (3, "这座桥"), (4, "Yes"), (5, "老桥")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(map(tuple, find_items(docs, items).collect()))
+    assert found == [(0, 1, 1.0), (2, 2, 1.0), (2, 5, 1.0), (3, 3, 1.0), (4, 5, 1.0)]
+
+
 RULES = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("block", "com", "/de/")]
 
 
@@ -168,3 +176,36 @@ def test_reputation_leans_on_the_domain_until_a_host_has_evidence(spark):
     assert 0.3 < found["new.x.com"]["mean"] < 0.7
     assert found["b.y.net"]["mean"] > found["new.x.com"]["mean"]
     assert all(r["lower"] <= r["mean"] for r in found.values())
+
+
+def test_posterior_equals_a_plain_calculation(spark):
+    """One domain under one suffix: every level above the hosts has the same outcomes."""
+    hosts = {"a.x.com": (9, 10), "b.x.com": (1, 20), "c.x.com": (0, 0)}
+    rows = [(h, int(i < bad)) for h, (bad, n) in hosts.items() for i in range(n)] + [("c.x.com", None)]
+    found = host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()
+
+    def posterior(groups, center):
+        spread = center * (1 - center)
+        held = [(bad, n) for bad, n in groups if n]
+        off = sum((bad - n * center) ** 2 / n for bad, n in held)
+        rest = sum((n - 1) * spread for _, n in held)
+        strength = 1 / min(0.9, max(0.01, (off - len(held) * spread) / rest)) - 1
+        return [((bad + strength * center) / (n + strength), n + strength) for bad, n in groups]
+
+    center = 11 / 32
+    for _ in ("suffix", "domain"):
+        center = posterior([(10, 30)], center)[0][0]
+    for host, (mean, weight) in zip(hosts, posterior([*hosts.values()], center), strict=True):
+        row = next(r for r in found if r["host"] == host)
+        assert row["mean"] == pytest.approx(mean)
+        assert row["lower"] == pytest.approx(mean - 1.64 * (mean * (1 - mean) / (weight + 1)) ** 0.5)
+
+
+def test_a_host_is_blocked_by_its_record(spark):
+    pages = ["http://bad.com.cn/new", "http://good.com.cn/new", "http://bad.com.cn/fine/"]
+    pages = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    known = [(f"http://{h}.com.cn/{i}", int(h == "bad")) for h in ("bad", "good") for i in range(200)]
+    known = spark.createDataFrame(known, "url string, bad int")
+    rules = [("allow", "com.cn", "/fine/")]
+    found = judge_urls(pages, rules, outcomes=known, long_suffixes=["com.cn"]).orderBy("page_id")
+    assert [r["verdict"] for r in found.collect()] == ["block", "allow", "allow"]
