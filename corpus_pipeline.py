@@ -21,15 +21,20 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text, and the whole row in one column: operators add columns that ``docs`` may have too."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_toxicity(_packed(docs), model, keep=["row"])
+    return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     field = quality.fit_line_field(docs, _table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, field).where("kept").select(*docs.columns)
+    return quality.score_quality(_packed(docs), field, keep=["row"]).where("kept").select("row.*")
 
 
 def _with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
