@@ -9,6 +9,7 @@ parts follow each other in document order, and so do the blocks within one.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -28,6 +29,8 @@ BLOCK_IDS = 1 << 20
 _CACHED_WORDS = 1_000_000
 _LONG_WORD = 64
 _SLICE_ROWS = 1000
+# Between a word and the sign that ends it.
+_LAST_SIGN = re.compile(rb"(?<=[A-Za-z])(?=[,.;:!?]\s)")
 
 BLOCKS = (
     "part int, start long, n_ids long, doc_ids array<long>, n_tokens array<long>, code binary"
@@ -38,7 +41,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, one word at a time.
 
     Such a tokenizer never looks across ASCII white space, so a text's ids are those of its
-    words in a row. Words repeat; each is encoded once as long as it stays in the cache.
+    words in a row. Words repeat; each is encoded once as long as it stays in the cache. Where the
+    tokenizer ignores capitals and cuts signs off words, words that differ only in those are one.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -47,12 +51,25 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
+        self._ignores_case = self._ids("A") == self._ids("a")
+        self._cuts_signs = self._ids("a,") == self._ids("a") + self._ids(",")
         self._known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        if self._ignores_case:
+            data = data.lower()  # of ASCII letters only
+        if self._cuts_signs:
+            data = _LAST_SIGN.sub(b" ", data)
+        return data.split()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; words that none had before go to the tokenizer in one batch."""
         known = self._known
-        split = [text.encode().split() for text in texts]
+        split = [self._words(text) for text in texts]
         words = set().union(*split)
         new = list(words.difference(known))
         if len(known) + len(new) > _CACHED_WORDS:

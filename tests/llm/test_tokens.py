@@ -13,7 +13,12 @@ from quadlens.llm.bytebpe import ByteBpe, decode_texts, encode_texts
 from quadlens.llm import queries
 from quadlens.llm.rangecoder import CorruptBlock, decode_block, encode_block
 from quadlens.llm.tokencount import MergeCounter, count_tokens
-from quadlens.llm.tokenfiles import crc32_of_ids, read_token_files, write_token_files
+from quadlens.llm.tokenfiles import (
+    WordEncoder,
+    crc32_of_ids,
+    read_token_files,
+    write_token_files,
+)
 from tests.conftest import data_dir
 
 ODD_TEXTS = [
@@ -24,6 +29,7 @@ ODD_TEXTS = [
     "漢字かな交じり文 é x  y\x1cz\x85",
     "</w> <|endoftext|> <|startoftext|>",
     "x" * 5000,
+    "Words, WORDS. wörd; É, e\u0301. E\u0301, I\u0307! end., \"so,\" it's, x",
     "word " * 40000,
     "word " * 40000,
 ]
@@ -64,6 +70,17 @@ def expected_files(rows, tokenizer_dir):
     return out
 
 
+def test_words_are_encoded_as_whole_texts_are(tokenizer_dir):
+    pick = random.Random(9)
+    pieces = ["a", "B", "İ", "I", "\u0307", "\u0301", ",", ".", "!", "'s", '"', " ", "\n", "7", "K", "<|endoftext|>"]
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(20))) for _ in range(3000)]
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    tokenizer.encode_special_tokens = True
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_document_in_order(spark, texts, documents, tokenizer_dir, tmp_path):
     for name, docs in (("odd", texts(*ODD_TEXTS)), ("table", documents)):
         path = str(tmp_path / name)
