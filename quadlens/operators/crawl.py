@@ -15,6 +15,8 @@ from quadlens.functions.terms import iri_host, is_web_iri
 from quadlens.operators.components import splittable
 from quadlens.operators.ingest import QUAD_COLUMNS
 
+TRIPLE = ("subject", "predicate", "object")
+
 
 def stored_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where((F.col("http_status") == 200) & F.col("dump_file").isNotNull())
@@ -36,7 +38,8 @@ def latest_stored_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _graph_key(quads: DataFrame) -> DataFrame:
+def graph_key(quads: DataFrame) -> DataFrame:
+    """Quads of named graphs, with the graph's IRI as ``graph_iri``."""
     return quads.where(F.col("graph.kind") == "iri").withColumn(
         "graph_iri", F.col("graph.value")
     )
@@ -49,7 +52,7 @@ def crawl_fetch_yield(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     join, so the join sees one row per stored document.
     """
     per_doc = (
-        _graph_key(quads)
+        graph_key(quads)
         .groupBy("dump_file", "graph_iri")
         .agg(F.count("*").alias("n_quads"), F.count_distinct("subject").alias("n_subjects"))
     )
@@ -73,11 +76,31 @@ def crawl_fetch_yield(quads: DataFrame, fetches: DataFrame) -> DataFrame:
 def latest_graph_snapshot(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     """Quads of each graph's latest stored fetch, repeats kept, with that ``fetch_id``."""
     latest = latest_stored_fetches(fetches)
-    return _graph_key(quads).join(latest, ["dump_file", "graph_iri"]).select(
+    return graph_key(quads).join(latest, ["dump_file", "graph_iri"]).select(
         "fetch_id", *QUAD_COLUMNS
     )
 
 
+def _versions(fetches: DataFrame) -> DataFrame:
+    """Each document's stored fetches, numbered from 1 in order of time."""
+    in_order = Window.partitionBy("graph_iri").orderBy("fetched_at", "fetch_id")
+    return stored_fetches(fetches).select(
+        "fetch_id", "graph_iri", "fetched_at", "dump_file",
+        F.row_number().over(in_order).alias("version"),
+    )
+
+
+def _held_versions(quads: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each document's distinct triples with the numbers of the fetches that hold them."""
+    return (
+        graph_key(quads)
+        .select("dump_file", "graph_iri", *TRIPLE)
+        .join(versions.select("dump_file", "graph_iri", "version"), ["dump_file", "graph_iri"])
+        .groupBy("graph_iri", *TRIPLE)
+        .agg(F.collect_set("version").alias("held"))
+    )
+
+
 def document_change_history(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     """How each document's distinct triples changed from one stored fetch to the next.
 
@@ -89,19 +112,8 @@ def document_change_history(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     was removed from the next fetch. So versions are never joined with each other, and a triple's
     row is bounded by how often its document was fetched.
     """
-    in_order = Window.partitionBy("graph_iri").orderBy("fetched_at", "fetch_id")
-    versions = stored_fetches(fetches).select(
-        "fetch_id", "graph_iri", "fetched_at", "dump_file",
-        F.row_number().over(in_order).alias("version"),
-    )
-    triple = ["subject", "predicate", "object"]
-    held = (
-        _graph_key(quads)
-        .select("dump_file", "graph_iri", *triple)
-        .join(versions.select("dump_file", "graph_iri", "version"), ["dump_file", "graph_iri"])
-        .groupBy("graph_iri", *triple)
-        .agg(F.collect_set("version").alias("held"))
-    )
+    versions = _versions(fetches)
+    held = _held_versions(quads, versions)
     one, none = F.lit(1), F.lit(0)
 
     def change(version: Column, n: Column, added: Column, removed: Column) -> Column:
@@ -134,6 +146,46 @@ def document_change_history(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def statement_history(quads: DataFrame, fetches: DataFrame) -> DataFrame:
+    """From when until when each document made each statement.
+
+    One row per run, an unbroken sequence of a document's stored fetches that all hold a triple:
+    ``graph_iri``, the triple, ``first_fetch_id`` and ``valid_from`` of the run's first fetch,
+    ``valid_to`` (when the next fetch no longer held it; null if it still stands) and ``n_fetches``.
+    A triple that vanishes and returns has several runs. ``quads`` must carry ``dump_file``.
+    """
+    versions = _versions(fetches)
+    held = _held_versions(quads, versions).withColumn("held", F.sort_array("held"))
+
+    def edges(step: int) -> Column:
+        """Versions whose neighbour on one side lacks the triple, in order."""
+        return F.filter(
+            "held", lambda v, i: F.coalesce(F.get("held", i + step) != v + step, F.lit(True))
+        )
+
+    runs = (
+        held.withColumns({"first": edges(-1), "last": edges(1)})
+        .select("graph_iri", *TRIPLE, F.explode(F.arrays_zip("first", "last")).alias("run"))
+        .select("graph_iri", *TRIPLE, F.col("run.first").alias("first"), F.col("run.last").alias("last"))
+    )
+    # A run meets one version, so the runs of a hot document can be split over tasks.
+    started = versions.select(
+        "graph_iri", F.col("version").alias("first"),
+        F.col("fetch_id").alias("first_fetch_id"), F.col("fetched_at").alias("valid_from"),
+    )
+    ended = versions.select(
+        "graph_iri", (F.col("version") - 1).alias("last"), F.col("fetched_at").alias("valid_to")
+    )
+    return (
+        runs.join(splittable(started), ["graph_iri", "first"])
+        .join(splittable(ended), ["graph_iri", "last"], "left")
+        .select(
+            "graph_iri", *TRIPLE, "first_fetch_id", "valid_from", "valid_to",
+            (F.col("last") - F.col("first") + 1).cast("bigint").alias("n_fetches"),
+        )
+    )
+
+
 def crawl_frontier(quads: DataFrame, fetches: DataFrame) -> DataFrame:
     """Web documents linked as objects but never fetched with status 200."""
     links = quads.where(
@@ -195,8 +247,8 @@ def store_diff(store: DataFrame, new: DataFrame) -> DataFrame:
     meet the list of graphs present on both sides.
     """
     key = ["graph_iri", "subject", "predicate", "object"]
-    tagged = _graph_key(store).select(*key, F.lit(1).alias("side")).unionByName(
-        _graph_key(new).select(*key, F.lit(2).alias("side"))
+    tagged = graph_key(store).select(*key, F.lit(1).alias("side")).unionByName(
+        graph_key(new).select(*key, F.lit(2).alias("side"))
     )
     triples = tagged.groupBy(*key).agg(F.bit_or("side").alias("sides"))
     in_both = (

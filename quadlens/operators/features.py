@@ -8,12 +8,13 @@ into ``size, indices, values`` arrays happens only for saving.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadlens.operators.components import splittable
 from quadlens.functions import text as T
-from quadlens.operators.literals import top_k
+from quadlens.functions.terms import is_rdf_type_loose, text_id
+from quadlens.operators.literals import DEFAULT_LANG, top_k
 
 
 def strip_url_texts(docs: DataFrame) -> DataFrame:
@@ -125,8 +126,6 @@ def word_document_frequency(tokens: DataFrame) -> DataFrame:
 
 def tfidf_keywords(tokens: DataFrame, k: int = 5) -> DataFrame:
     """Each document's ``k`` words with the highest tf x idf, then word ascending."""
-    from pyspark.sql import Window
-
     idf = word_document_frequency(tokens).select("word", "idf")
     counts = _occurrences(tokens).groupBy("text_id", "word").agg(F.count("*").alias("c"))
     weighted = counts.join(splittable(idf), "word").select(
@@ -135,3 +134,38 @@ def tfidf_keywords(tokens: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("text_id").orderBy(F.desc("weight"), F.asc("word"))
     ranked = weighted.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("text_id", "rank", "word", "weight")
+
+
+def class_keywords(quads: DataFrame, tokens: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words most typical of each class: ``class, rank, word, n_texts, weight``.
+
+    A class's texts are the distinct English texts about its instances, in any graph. ``n_texts`` of
+    them hold the word, and ``weight`` is their share times the word's idf over all ``tokens`` (one
+    list per distinct text), rounded to six decimals. Ties go to the smaller word.
+    """
+    typed = is_rdf_type_loose(F.col("predicate"))
+    classes = quads.where(typed).select("subject", F.col("object").alias("class")).distinct()
+    described = (
+        quads.where((F.col("object.kind") == "literal") & (F.col("object.lang") == DEFAULT_LANG))
+        .select("subject", text_id(F.col("object.value")).alias("text_id"))
+        .distinct()
+    )
+    texts = described.join(splittable(classes), "subject").select("class", "text_id").distinct()
+    size = texts.groupBy("class").agg(F.count("*").alias("size"))
+    words = tokens.select("text_id", F.array_distinct("tokens").alias("words"))
+    counted = (
+        texts.join(splittable(words), "text_id")
+        .select("class", F.explode("words").alias("word"))
+        .groupBy("class", "word")
+        .agg(F.count("*").alias("n_texts"))
+    )
+    idf = word_document_frequency(tokens).select("word", "idf")
+    weighted = (
+        counted.join(splittable(idf), "word")
+        .join(splittable(size), "class")
+        .withColumn("weight", F.round(F.col("idf") * F.col("n_texts") / F.col("size"), 6))
+    )
+    # Spark keeps only the first k rows of a class in each task before it ranks them.
+    w = Window.partitionBy("class").orderBy(F.desc("weight"), F.asc("word"))
+    ranked = weighted.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("class", "rank", "word", "n_texts", "weight")

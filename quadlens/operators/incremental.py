@@ -1,11 +1,13 @@
-"""Incremental word counts: fold batches of dump files into running counts without counting
-any text twice.
+"""Results kept up to date as dump files arrive, in any order and possibly more than once.
 
-The state is an append-only series of deltas under one root. Each batch writes, as one
+Word counts never count a text twice. Their state is an append-only series of deltas under one root. Each batch writes, as one
 version, the ids of the distinct English texts it saw for the first time (``kind = 'text'``)
 and the word counts of exactly those texts (``kind = 'word'``). Both parts commit together, so
 a failed batch leaves no trace and a re-run batch finds no new texts and adds an empty delta.
 Current counts are the sum of all deltas; a batch only writes data proportional to itself.
+
+owl:sameAs clusters are a table of nodes. A batch's links are drawn between the clusters that the table
+already has, so that only those which the batch touches are clustered again.
 """
 
 from __future__ import annotations
@@ -16,9 +18,12 @@ from pyspark.sql import functions as F
 from quadlens.operators.features import tokenize_texts, word_counts
 from quadlens.operators.ingest import ingest_quads
 from quadlens.operators.literals import texts_by_language
-from quadlens.functions.terms import text_id
-from quadlens.sources.storage import complete_versions, write_version
+from quadlens.operators.components import splittable, term_components
+from quadlens.operators.links import same_as_pairs
+from quadlens.functions.terms import TERM_DDL, text_id
+from quadlens.sources.storage import complete_versions, cut_lineage, latest_version, write_version
 
+CLUSTER_SCHEMA = f"node {TERM_DDL}, cluster {TERM_DDL}, size bigint"
 STATE_SCHEMA = "kind string, text_id string, word string, n bigint"
 
 
@@ -58,3 +63,50 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
+
+
+def read_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The clusters of all batches merged so far: ``node, cluster, size``."""
+    path = latest_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], CLUSTER_SCHEMA)
+    return spark.read.schema(CLUSTER_SCHEMA).parquet(path)
+
+
+def merge_same_as(lines: DataFrame, root: str) -> None:
+    """Merge the owl:sameAs links of one batch of dump lines into the stored clusters.
+
+    The table then equals ``links.sameas_clusters`` over the lines of all batches. A batch that joins
+    nothing new, such as one that ran before, writes nothing.
+    """
+    stored = read_clusters(lines.sparkSession, root)
+    pairs = cut_lineage(same_as_pairs(ingest_quads(lines)))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = nodes.join(stored, "node", "left")
+    # A node that no batch has met is a cluster of its own until this batch links it.
+    known = cut_lineage(
+        known.select(
+            "node", F.coalesce("cluster", "node").alias("cluster"),
+            F.coalesce("size", F.lit(1)).alias("size"), F.col("cluster").isNull().alias("new"),
+        )
+    )
+    between = pairs
+    for end in ("a", "b"):
+        cluster = known.select(F.col("node").alias(end), F.col("cluster").alias("_cluster"))
+        between = between.join(splittable(cluster), end).drop(end).withColumnRenamed("_cluster", end)
+    between = cut_lineage(between.select("a", "b").distinct())
+    if between.where(F.col("a") != F.col("b")).isEmpty() and known.where("new").isEmpty():
+        return
+    joined = term_components(between).select(F.col("node").alias("cluster"), F.col("component").alias("into"))
+    sizes = known.select("cluster", "size").distinct()
+    joined = cut_lineage(joined.join(sizes, "cluster"))
+    total = joined.groupBy("into").agg(F.sum("size").alias("total"))
+    names = joined.select("cluster", "into").join(splittable(total), "into")
+    fresh = known.where("new").select("node", "cluster", "size")
+    merged = stored.unionByName(fresh).join(splittable(names), "cluster", "left")
+    write_version(
+        merged.select(
+            "node", F.coalesce("into", "cluster").alias("cluster"), F.coalesce("total", "size").alias("size")
+        ),
+        root,
+    )

@@ -22,15 +22,23 @@ from quadlens.operators import components
 from quadlens.sources.storage import cut_lineage
 
 
+def same_as_pairs(quads: DataFrame) -> DataFrame:
+    """The distinct pairs of nodes that owl:sameAs statements declare identical: ``a, b``."""
+    return (
+        quads.where(
+            is_exact_iri(F.col("predicate"), OWL_SAME_AS)
+            & is_node(F.col("subject"))
+            & is_node(F.col("object"))
+        )
+        .select(F.col("subject").alias("a"), F.col("object").alias("b"))
+        .distinct()
+    )
+
+
 def sameas_clusters(quads: DataFrame) -> DataFrame:
     """Nodes joined into clusters by owl:sameAs, transitively, ignoring direction and graphs:
     ``node, cluster`` (member with the smallest value, then kind), ``size``."""
-    pairs = quads.where(
-        is_exact_iri(F.col("predicate"), OWL_SAME_AS)
-        & is_node(F.col("subject"))
-        & is_node(F.col("object"))
-    ).select(F.col("subject").alias("a"), F.col("object").alias("b"))
-    result = components.term_components(cut_lineage(pairs.distinct()))
+    result = components.term_components(cut_lineage(same_as_pairs(quads)))
     return result.select("node", F.col("component").alias("cluster"), "size")
 
 

@@ -18,6 +18,7 @@ from quadlens.operators import (
     features,
     graph,
     incremental,
+    isomorphism,
     learn,
     links,
     literals,
@@ -215,6 +216,11 @@ def vector_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.vector_preview(docs, tf, weights)
 
 
+def class_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words typical of the English texts about each class's instances."""
+    return features.class_keywords(quad_store(spark, tables_dir), _tokens(spark, tables_dir))
+
+
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.word_document_frequency(_tokens(spark, tables_dir))
 
@@ -383,6 +389,21 @@ def document_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def statement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each document began and ceased to make each statement, written as a table."""
+    history = crawl.statement_history(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
+    )
+    return replace_output(history, job_dir(spark, "statement_history"))
+
+
+def isomorphic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirrored documents and unchanged fetches, also where blank nodes were labelled anew."""
+    return isomorphism.isomorphic_documents(
+        _dump_quads(spark, tables_dir), crawl_fetches(spark, tables_dir)
+    )
+
+
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.crawl_frontier(quad_store(spark, tables_dir), crawl_fetches(spark, tables_dir))
 
@@ -550,6 +571,17 @@ def word_counts_merge(spark: SparkSession, tables_dir: str, n_batches: int = 3)
     return incremental.current_counts(spark, root)
 
 
+def sameas_clusters_merge(spark: SparkSession, tables_dir: str, n_batches: int = 3) -> DataFrame:
+    """Merge the dump's owl:sameAs links into stored clusters in batches of whole dump files (then
+    run the first batch again, which must change nothing) and return the clusters."""
+    lines = dump_lines(spark, tables_dir)
+    batch_of = F.pmod(F.xxhash64("dump_file"), F.lit(n_batches))
+    root = f"{job_dir(spark, 'sameas_clusters_merge')}/run={new_version_id()}"
+    for batch in [*range(n_batches), 0]:
+        incremental.merge_same_as(lines.where(batch_of == batch), root)
+    return incremental.read_clusters(spark, root)
+
+
 def dump_sample(spark: SparkSession, tables_dir: str, size: int = 10_000, seed: int = 42) -> DataFrame:
     """A uniform sample of dump lines, also written as one gzip-compressed N-Quads file."""
     sample = cut_lineage(sampling.uniform_sample(dump_lines(spark, tables_dir), size, seed))

@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadlens.functions.terms import iri_host
+from quadlens.operators.crawl import graph_key, stored_fetches
 from quadlens.operators.ingest import QUAD_COLUMNS, classify_lines, ingest_quads
 from quadlens.operators.literals import language_histogram
 from quadlens.sources.storage import read_latest, write_version
 
 LANDED_SCHEMA = "dump_file string, line_no bigint, value string, landed_at timestamp"
+FETCH_SCHEMA = (
+    "fetch_id bigint, graph_iri string, fetched_at timestamp, http_status int, dump_file string"
+)
 
 
 def read_landed_lines(
@@ -40,6 +44,16 @@ def read_landed_lines(
     return reader.parquet(landing_dir)
 
 
+def read_landed_fetches(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of the crawler's log rows from the parquet files appearing in ``landing_dir``."""
+    reader = spark.readStream.schema(FETCH_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
+
+
 def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -117,6 +131,42 @@ def file_error_rates(lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """How long each stored fetch took to land, and which ones have not landed at all.
+
+    One row per stored fetch: ``fetch_id, graph_iri, fetched_at, n_quads, first_landed_at,
+    last_landed_at, delay_s``. Both streams feed one running aggregate per document of a dump file, so
+    it does not matter which row comes first or how late. A document's state is three numbers and the
+    fetches logged for it in that file, in practice one; a row logged twice counts once.
+    """
+    fetch = F.struct("fetch_id", "fetched_at")
+    document = ["dump_file", "graph_iri"]
+    logged = stored_fetches(fetches).select(
+        *document, fetch.alias("fetch"), F.lit(0).alias("quad"), F.lit(None).cast("timestamp").alias("landed_at")
+    )
+    landed = graph_key(ingest_quads(lines)).select(
+        *document,
+        F.lit(None).cast(logged.schema["fetch"].dataType).alias("fetch"),
+        F.lit(1).alias("quad"),
+        "landed_at",
+    )
+    return (
+        logged.unionByName(landed)
+        .groupBy(*document)
+        .agg(
+            F.collect_set("fetch").alias("fetches"),
+            F.sum("quad").alias("n_quads"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .select("*", F.inline("fetches"))
+        .select(
+            "fetch_id", "graph_iri", "fetched_at", "n_quads", "first_landed_at", "last_landed_at",
+            ((F.unix_micros("first_landed_at") - F.unix_micros("fetched_at")) / 1e6).alias("delay_s"),
+        )
+    )
+
+
 def start_monitor(
     result: DataFrame, out_root: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
