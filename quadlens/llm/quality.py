@@ -6,11 +6,13 @@ field, so that a line is judged together with its neighbours, and asks that cont
 least half of the text's words.
 
 The field's weights are learned from documents labelled good or bad, whose lines inherit the
-label.
+label. It learns from sequences joined from pieces of both kinds, so that it meets lines where
+content ends and boilerplate begins, as on a page with a menu above its article.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +27,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 
-# Training: at most this many labelled documents, in sequences of up to this many lines.
+# Training: at most this many labelled documents, in sequences of this many lines that are joined
+# from pieces of up to so many lines.
 TRAIN_DOCUMENTS = 4000
 TRAIN_LINES = 64
+PIECE_LINES = 16
 _STEPS = 150
 _RATE = 0.5
 _RIDGE = 1e-3
@@ -111,16 +115,14 @@ def train_field(sequences: np.ndarray, real: np.ndarray, content: np.ndarray) ->
     """Maximise the conditional likelihood of the labels by gradient ascent.
 
     ``sequences`` has shape (n, lines, features), ``real`` marks lines that exist, and ``content``
-    is the label of each sequence. Expected label counts come from a forward and a backward pass
-    over all sequences at once.
+    holds each line's label. Expected label counts come from a forward and a backward pass over all
+    sequences at once.
     """
     n, length, width = sequences.shape
     weights, stay = np.zeros(width), 0.0
-    # Both classes weigh the same, however many documents each has.
-    share = np.clip(content.mean(), 1e-9, 1 - 1e-9)
-    weight = np.where(content, 0.5 / share, 0.5 / (1 - share))[:, None] * real
-    weight = weight / weight.sum()
-    pair = real[:, 1:] * weight[:, 1:]
+    weight = real / real.sum()
+    pair = weight[:, 1:]
+    alike = content[:, 1:] == content[:, :-1]
     speed, stay_speed = np.full(width, 1e-6), 1e-6
     for _ in range(_STEPS):
         gain = sequences @ weights * real
@@ -142,9 +144,9 @@ def train_field(sequences: np.ndarray, real: np.ndarray, content: np.ndarray) ->
         whole = np.logaddexp(both[:, :-1, 0], both[:, :-1, 1])
         nxt = back[:, 1:] + np.stack([np.zeros_like(gain[:, 1:]), gain[:, 1:]], 2)
         same = np.logaddexp(ahead[:, :-1, 0] + nxt[..., 0], ahead[:, :-1, 1] + nxt[..., 1]) + stay
-        slope = ((content[:, None] - likely) * weight).reshape(-1) @ sequences.reshape(-1, width)
+        slope = ((content - likely) * weight).reshape(-1) @ sequences.reshape(-1, width)
         slope -= _RIDGE * weights
-        stay_slope = float(((1 - np.exp(np.minimum(same - whole, 0))) * pair).sum())
+        stay_slope = float(((alike - np.exp(np.minimum(same - whole, 0))) * pair).sum())
         stay_slope -= 10 * _RIDGE * stay
         speed += slope**2
         stay_speed += stay_slope**2
@@ -153,6 +155,37 @@ def train_field(sequences: np.ndarray, real: np.ndarray, content: np.ndarray) ->
     return LineField(tuple(weights.tolist()), float(stay))
 
 
+def mixed_sequences(
+    documents: list[tuple[bool, np.ndarray]],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training input for ``train_field``: pieces of good and bad documents in mixed order.
+
+    Every line is used, and lines of the rarer label so often that both weigh about the same.
+    """
+    shuffle = random.Random(0)
+    pieces: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for label, lines in documents:
+        at = 0
+        while at < len(lines):
+            length = shuffle.randint(1, PIECE_LINES)
+            pieces[label].append(lines[at : at + length])
+            at += length
+    size = {label: sum(map(len, held)) for label, held in pieces.items()}
+    order = [
+        (label, piece)
+        for label, held in pieces.items()
+        for piece in held * max(1, round(size[not label] / max(1, size[label])))
+    ]
+    shuffle.shuffle(order)
+    lines = np.concatenate([piece for _, piece in order])
+    content = np.repeat([float(label) for label, _ in order], [len(piece) for _, piece in order])
+    n = -(-len(lines) // TRAIN_LINES)
+    spare = n * TRAIN_LINES - len(lines)
+    real = np.pad(np.ones(len(lines)), (0, spare)).reshape(n, -1)
+    sequences = np.pad(lines, ((0, spare), (0, 0))).reshape(n, TRAIN_LINES, -1)
+    return sequences, real, np.pad(content, (0, spare)).reshape(n, -1)
+
+
 def fit_line_field(
     docs: DataFrame,
     labels: DataFrame,
@@ -186,21 +219,13 @@ def fit_line_field(
         .limit(max_documents)
         .toPandas()
     )
-    width = len(LINE_FEATURES)
-    parts, content = [], []
-    for label, flat in zip(rows["label"], rows["lines"], strict=True):
-        lines = np.asarray(flat, np.float64).reshape(-1, width)
-        for at in range(0, len(lines), TRAIN_LINES):
-            parts.append(lines[at : at + TRAIN_LINES])
-            content.append(label)
-    if len(set(content)) < 2:
+    documents = [
+        (bool(label), np.asarray(flat, np.float64).reshape(-1, len(LINE_FEATURES)))
+        for label, flat in zip(rows["label"], rows["lines"], strict=True)
+    ]
+    if len({label for label, lines in documents if len(lines)}) < 2:
         return DEFAULT_FIELD
-    sequences = np.zeros((len(parts), TRAIN_LINES, width))
-    real = np.zeros((len(parts), TRAIN_LINES))
-    for i, part in enumerate(parts):
-        sequences[i, : len(part)] = part
-        real[i, : len(part)] = 1
-    return train_field(sequences, real, np.array(content, np.float64))
+    return train_field(*mixed_sequences(documents))
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -15,7 +15,9 @@ from quadlens.llm import queries
 from quadlens.llm.decontaminate import find_items
 from quadlens.llm.quality import (
     DEFAULT_FIELD,
+    content_share,
     fit_line_field,
+    line_features,
     repeated_words,
     score_quality,
     viterbi,
@@ -101,6 +103,26 @@ def test_quality_rules_tell_good_documents_from_bad(spark):
     assert fit_line_field(docs, labels.limit(0)) == DEFAULT_FIELD
 
 
+def test_an_article_between_boilerplate_is_told_from_it(spark):
+    docs, labels = (
+        spark.read.parquet(f"{data_dir('sf0.01')}/{t}.parquet") for t in ("documents", "labels")
+    )
+    field = fit_line_field(docs, labels)
+    # Made up for the test: a menu and a footer around plain sentences.
+    menu = "\n".join(f"Home | About | Item {i} | $$$ | ###" for i in range(6))
+    article = "\n".join(
+        f"The {w} bridge was built by the people of the town and still carries the road."
+        for w in ("old", "long", "new", "small", "stone", "last")
+    )
+
+    def share(text):
+        return content_share(line_features(text.split("\n")), field)
+
+    assert share(menu) == 0 and share(article) == 1
+    mixed = len(article.split()) / len((article + " " + menu + " " + menu).split())
+    assert share(f"{menu}\n{article}\n{menu}") == pytest.approx(mixed)
+
+
 def plain_leaks(docs, items):
     def shingles(text):
         words = re.findall(r"\w+", (text or "").lower())
