@@ -215,13 +215,18 @@ def text_clusters(tokens: DataFrame, k: int = TEXT_CLUSTERS, seed: int = 7) -> D
     return model.transform(docs).select("text_id", F.col("cluster").cast("int"))
 
 
-def topic_model(tokens: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20) -> DataFrame:
-    """LDA topics over the token lists: per text its topic mixture and strongest topic."""
+def topic_model(
+    tokens: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20, num_buckets: int = 1 << 16
+) -> DataFrame:
+    """LDA topics over the token lists: per text its topic mixture and strongest topic.
+
+    Words are counted in ``num_buckets`` hash buckets, so the model that the driver holds has a fixed
+    size, however many distinct words there are.
+    """
     docs = tokens.where(F.size("tokens") > 0)
     pipe = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="counts", 
-                            vocabSize=_distinct_entries(docs, "tokens")),
+            HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_buckets),
             LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
                 topicDistributionCol="mix"),
         ]
