@@ -216,17 +216,21 @@ def text_clusters(tokens: DataFrame, k: int = TEXT_CLUSTERS, seed: int = 7) -> D
 
 
 def topic_model(
-    tokens: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20, num_buckets: int = 1 << 16
+    tokens: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20, num_buckets: int = 1 << 18
 ) -> DataFrame:
     """LDA topics over the token lists: per text its topic mixture and strongest topic.
 
-    Words are counted in ``num_buckets`` hash buckets, so the model that the driver holds has a fixed
-    size, however many distinct words there are.
+    Words are counted in ``num_buckets`` hash buckets, so the model that the driver holds has a bounded
+    size, however many distinct words there are. Buckets without words stay out of it: their
+    prior weight would outweigh the words and draw all texts into one topic.
     """
-    docs = tokens.where(F.size("tokens") > 0)
+    docs = tokens.where(F.size("tokens") > 0).withColumn(
+        "buckets",
+        F.transform("tokens", lambda w: F.pmod(F.xxhash64(w), F.lit(num_buckets)).cast("string")),
+    )
     pipe = Pipeline(
         stages=[
-            HashingTF(inputCol="tokens", outputCol="counts", numFeatures=num_buckets),
+            CountVectorizer(inputCol="buckets", outputCol="counts", vocabSize=num_buckets),
             LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
                 topicDistributionCol="mix"),
         ]

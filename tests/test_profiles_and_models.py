@@ -107,6 +107,11 @@ def test_topics_and_clusters_cover_every_text_with_words(spark):
         assert {r.text_id for r in query(spark, tables).collect()} == texts
 
 
+def test_topics_spread_over_the_texts(spark):
+    rows = queries.topic_model(spark, data_dir("sf0.01")).groupBy("top_topic").count().collect()
+    assert max(r["count"] for r in rows) < 0.5 * sum(r["count"] for r in rows)
+
+
 def test_dump_folder_may_mix_plain_and_gzip_files(spark):
     root = job_dir(spark, "test_dump_folder", new_version_id())
     # Made up for the test: the last line of each file is not a quad.
