@@ -32,12 +32,11 @@ def _renamed(statements: DataFrame, position: str, names: DataFrame) -> DataFram
     ).drop("cluster")
 
 
-def consolidate_entities(quads: DataFrame) -> DataFrame:
-    """Distinct triples with each owl:sameAs cluster under one identifier.
+def consolidated_quads(quads: DataFrame) -> DataFrame:
+    """Distinct quads with each owl:sameAs cluster under one identifier.
 
-    Returns ``subject, predicate, object, n_graphs, n_sources``: in how many distinct graphs a triple
-    is stated (the default graph is none), and of how many distinct original subjects. sameAs links
-    between nodes only define clusters (see ``links.sameas_clusters``) and are left out.
+    Returns ``subject, predicate, object, graph`` and ``source``, the subject as it was stated. sameAs
+    links between nodes only define clusters (see ``links.sameas_clusters``) and are left out.
     """
     same = (
         is_exact_iri(F.col("predicate"), OWL_SAME_AS)
@@ -55,7 +54,17 @@ def consolidate_entities(quads: DataFrame) -> DataFrame:
     )
     stated = _renamed(stated, "subject", names)
     to_nodes = _renamed(stated.where(is_node(F.col("object"))), "object", names)
-    merged = to_nodes.unionByName(stated.where(~is_node(F.col("object"))))
-    return merged.groupBy("subject", "predicate", "object").agg(
-        F.count_distinct("graph").alias("n_graphs"), F.count_distinct("source").alias("n_sources")
+    return to_nodes.unionByName(stated.where(~is_node(F.col("object"))))
+
+
+def consolidate_entities(quads: DataFrame) -> DataFrame:
+    """Distinct triples with each owl:sameAs cluster under one identifier.
+
+    Returns ``subject, predicate, object, n_graphs, n_sources``: in how many distinct graphs a triple
+    is stated (the default graph is none), and of how many distinct original subjects.
+    """
+    return (
+        consolidated_quads(quads)
+        .groupBy("subject", "predicate", "object")
+        .agg(F.count_distinct("graph").alias("n_graphs"), F.count_distinct("source").alias("n_sources"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadlens.operators import (
     components,
     crawl,
+    credibility,
     entities,
     features,
     graph,
@@ -447,6 +448,19 @@ def consolidate_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def value_credibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How credible each value of a consolidated entity is, by the hosts that state it.
+
+    The trust in each host is written as a table beside the values.
+    """
+    root = job_dir(spark, "value_credibility")
+    quads = cut_lineage(_dump_quads(spark, tables_dir).drop("dump_file"))
+    claims = credibility.host_claims(entities.consolidated_quads(quads))
+    values, trust = credibility.weigh_claims(claims)
+    write_version(trust, f"{root}/hosts")
+    return replace_output(values, f"{root}/values")
+
+
 def scope_blank_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dump's quads with blank nodes kept apart by document, written as a table."""
     quads = ingest_quads(dump_lines(spark, tables_dir))
