@@ -74,24 +74,26 @@ def weigh_claims(claims: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, Da
 
     trust = sources.withColumn("trust", F.lit(1.0))
     for _ in range(rounds):
-        weights = members.join(splittable(trust), "source").groupBy("set").agg(F.sum("trust").alias("weight"))
-        weights = cut_lineage(weights)
+        trusted = members.join(splittable(trust), "source")
+        weights = cut_lineage(trusted.groupBy("set").agg(F.sum("trust").alias("weight")))
+        confidence = F.col("stating_weight") / F.col("speaking_weight")
         weighed = cut_lineage(
             pairs.join(_named(weights, "stating"), "stating")
             .join(_named(weights, "speaking"), "speaking")
-            .select("stating", "speaking", "n", (F.col("stating_weight") / F.col("speaking_weight")).alias("confidence"))
+            .select("stating", "speaking", "n", confidence.alias("confidence"))
         )
         earned = weighed.groupBy(F.col("stating").alias("set")).agg(
             F.sum(F.col("n") * F.col("confidence")).alias("earned")
         )
-        earned = members.join(splittable(earned), "set").groupBy("source").agg(F.sum("earned").alias("earned"))
+        earned = members.join(splittable(earned), "set")
+        earned = earned.groupBy("source").agg(F.sum("earned").alias("earned"))
         trust = cut_lineage(
             sources.join(earned, "source").select(
                 "source", "n_claims", (F.col("earned") / F.col("n_claims")).alias("trust")
             )
         )
-    confidence = splittable(weighed.select("stating", "speaking", "confidence"))
-    return values.join(confidence, ["stating", "speaking"]).select(*VALUE, "n_sources", "confidence"), trust
+    credible = values.join(splittable(weighed.drop("n")), ["stating", "speaking"])
+    return credible.select(*VALUE, "n_sources", "confidence"), trust
 
 
 def _named(weights: DataFrame, role: str) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quadlens.functions.terms import TERM_DDL, is_rdf_type_exact
-from quadlens.operators import crawl, features, graph, literals, store
+from quadlens.functions.terms import OWL_SAME_AS, TERM, TERM_DDL, is_rdf_type_exact
+from quadlens.operators import crawl, features, graph, literals, matching, store
 from quadlens.operators.ingest import QUAD_COLUMNS, classify_lines
 from quadlens.sources import sinks
 from quadlens.sources.lines import read_dump_text
@@ -233,3 +233,25 @@ def apply_snapshot(
         merged = crawl.graph_replace_merge(old, new)
         write_version(_in_buckets(merged), store_root, partition_by=["bucket"])
     return read_store(spark, store_root)
+
+
+def link_same_resources(quads: DataFrame, out_root: str) -> DataFrame:
+    """Find resources that are the same though no statement says so, and write the missing links.
+
+    The pairs with their scores go to ``pairs`` and come back; the same links go to ``links`` as
+    owl:sameAs statements in N-Quads.
+    """
+    pairs = replace_output(matching.same_resources(quads), f"{out_root}/pairs")
+
+    def iri(value: Column) -> Column:
+        return F.struct(F.lit("iri").alias("kind"), value.alias("value"), *absent)
+
+    absent = [F.lit(None).cast("string").alias(f) for f in ("lang", "datatype")]
+    sinks.export_nquads(
+        pairs.select(
+            iri(F.col("resource_a")).alias("subject"), iri(F.lit(OWL_SAME_AS)).alias("predicate"),
+            iri(F.col("resource_b")).alias("object"), F.lit(None).cast(TERM).alias("graph"),
+        ),
+        f"{out_root}/links",
+    )
+    return pairs
