@@ -4,6 +4,7 @@ error bounds."""
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -123,3 +124,27 @@ def test_near_duplicates_small_groups(spark):
            for r in similarity.near_duplicate_texts(df, threshold=0.9).collect()}
     j = round(19 / 21, 6)
     assert got == {("t1", "t2"): 1.0, ("t1", "t3"): j, ("t2", "t3"): j}
+
+
+def test_similar_texts_whatever_the_keys(spark):
+    # Made-up vectors over few buckets, one with many entries of about the same weight.
+    rng = random.Random(5)
+    vec = {f"t{i}": {b: rng.choice([1.0, 2.0]) for b in rng.sample(range(12), rng.randint(1, 6))}
+           for i in range(60)}
+    vec["long"] = {b: 1.0 for b in range(12)}
+    vec["longer"] = {b: 1.0 for b in range(13)}
+    norm = {k: math.sqrt(sum(x * x for x in v.values())) for k, v in vec.items()}
+    want = {(a, b) for a, b in combinations(sorted(vec), 2)
+            if sum(x * vec[b].get(k, 0.0) for k, x in vec[a].items()) >= 0.801 * norm[a] * norm[b]}
+    w = spark.createDataFrame([(t, b, x) for t, v in vec.items() for b, x in v.items()],
+                              "text_id string, bucket int, tfidf double")
+    for enough, most in ((1, 1000), (4, 12), (64, 256)):
+        got = [(r.text_a, r.text_b)
+               for r in similarity.similar_texts(w, 0.801, enough, most).collect()]
+        assert len(got) == len(set(got)) and want == set(got)
+
+
+def test_common_buckets_alone_make_no_candidates():
+    # Three buckets of equal mass, each held by a tenth of a million texts.
+    keys = similarity._signatures([1, 2, 3], [1 / 3] * 3, [0.1] * 3, 1_000_000, 0.36, 1000, 100)
+    assert {key for key, _ in keys} == {(1, 2, 3), (1, 2, -1), (1, 3, -1), (2, 3, -1)}
