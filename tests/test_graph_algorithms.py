@@ -176,6 +176,30 @@ def test_redirects_small_chains_and_loops(spark):
     assert got["u:d"] == ("u:nowhere", 1, "unfetched")
 
 
+def test_redirects_take_rounds_by_chain_length(spark, monkeypatch):
+    # A made-up fetch log of 300 single redirects, then a chain of 40 and a loop of 12 with a tail.
+    hops = [(f"s{i}", "end") for i in range(300)]
+    assert _resolved(spark, monkeypatch, hops) <= 8
+    hops = [(f"c{i}", f"c{i + 1}") for i in range(40)] + [(f"l{i}", f"l{(i + 1) % 12}") for i in range(12)]
+    _resolved(spark, monkeypatch, [*hops, ("t0", "t1"), ("t1", "l5")])
+
+
+def _resolved(spark, monkeypatch, hops):
+    """Checks the outcome and returns how many intermediate results were written."""
+    written = []
+    keep = components.cut_lineage
+    with monkeypatch.context() as m:
+        m.setattr(components, "cut_lineage", lambda df: written.append(1) or keep(df))
+        df = spark.createDataFrame(
+            [(i, a, 0, 301, b) for i, (a, b) in enumerate(hops)],
+            "fetch_id long, graph_iri string, fetched_at long, http_status int, redirect_to string",
+        )
+        got = {r.source: (r.final, r.hops, r.outcome)
+               for r in components.resolve_redirects(df).collect()}
+    assert got == walk_redirects(df.collect())
+    return len(written)
+
+
 def test_redirects_on_crawl_log(spark):
     fetches = crawl_fetches(spark, data_dir("odd"))
     got = {r.source: (r.final, r.hops, r.outcome)
