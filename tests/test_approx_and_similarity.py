@@ -148,3 +148,12 @@ def test_common_buckets_alone_make_no_candidates():
     # Three buckets of equal mass, each held by a tenth of a million texts.
     keys = similarity._signatures([1, 2, 3], [1 / 3] * 3, [0.1] * 3, 1_000_000, 0.36, 1000, 100)
     assert {key for key, _ in keys} == {(1, 2, 3), (1, 2, -1), (1, 3, -1), (2, 3, -1)}
+
+
+def test_sets_too_small_to_be_near_copies_are_not_compared(spark):
+    # Made-up sets: two of ten words with nine in common, and two of five with four in common.
+    ten, five = [f"w{i}" for i in range(9)], [f"v{i}" for i in range(4)]
+    rows = [("a", [*ten, "x"]), ("b", ten), ("c", [*five, "x"]), ("d", five)]
+    sets = spark.createDataFrame(rows, "set_id string, s array<string>")
+    found = similarity._candidates(sets, threshold=0.9, bands=100, rows=1)
+    assert [tuple(r) for r in found.collect()] == [("a", "b")]
