@@ -154,6 +154,20 @@ def walk_redirects(fetch_rows):
     return out
 
 
+def test_pagerank_rounds_broadcast_no_ranks(spark, monkeypatch):
+    plans, keep = [], components.cut_lineage
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(components, "cut_lineage", watched)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (4, 1)], "src long, dst long")
+    components.pagerank(edges)
+    joins = [line for p in plans if "inflow" in p for line in p.splitlines() if "Join LeftOuter" in line]
+    assert joins and all("strategy=merge" in line for line in joins)
+
+
 def test_redirects_small_chains_and_loops(spark):
     # Made-up fetch log: a chain, a loop with a tail, a self-redirect and an unfetched target.
     ts = "2026-03-01 00:00:00"
