@@ -44,7 +44,9 @@ def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingest
     classified = classify_lines(
         lines.observe(read, F.count(F.lit(1)).alias("lines")), value
     ).withColumn("outcome", F.when(F.col("reason").isNull(), "quad").otherwise("error"))
-    path = write_version(classified, f"{out_root.rstrip('/')}/parsed", partition_by=["outcome"])
+    path = write_version(
+        classified, f"{out_root.rstrip('/')}/parsed", partition_by=["outcome"], open_files=2
+    )
     spark = lines.sparkSession
     table = spark.read.schema(classified.schema).option("basePath", path).parquet(path)
     written = table.count()

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from quadlens.operators import crawl, features, literals, sampling, store
 from quadlens.operators.ingest import ingest_quads
@@ -215,3 +216,18 @@ def test_store_diff_matches_brute_force(spark):
     got = bag(crawl.store_diff(old, new))
     assert got == brute_force_diff(old_rows, new_rows)
     assert sum(got.values()) == 4
+
+
+def test_parsed_lines_are_written_without_a_sort(spark, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, save = spark.conf.get(name, None), DataFrameWriter.save
+
+    def watched(self, *args, **options):
+        seen.append(spark.conf.get(name))
+        return save(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    lines = spark.createDataFrame([("<a> <b> <c> <d> .",), ("# note",)], "value string")
+    run = jobs.ingest_dump(lines, fresh(spark, "unsorted"))
+    assert seen == ["2"] and spark.conf.get(name, None) == before
+    assert (run.quads.count(), run.errors.count()) == (1, 1)
