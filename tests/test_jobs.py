@@ -12,7 +12,7 @@ from quadlens.operators import crawl, features, literals, sampling, store
 from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs, queries
 from quadlens.sources import sinks
-from quadlens.sources.lines import crawl_fetches, dump_lines, quad_store
+from quadlens.sources.lines import crawl_fetches, dump_lines, quad_store, spread_lines
 from quadlens.sources.storage import (
     complete_versions,
     job_dir,
@@ -231,3 +231,12 @@ def test_parsed_lines_are_written_without_a_sort(spark, monkeypatch):
     run = jobs.ingest_dump(lines, fresh(spark, "unsorted"))
     assert seen == ["2"] and spark.conf.get(name, None) == before
     assert (run.quads.count(), run.errors.count()) == (1, 1)
+
+
+def test_spread_lines_deals_out_without_a_sort(spark):
+    # Equal lines, so that only their number can tell them apart.
+    lines = spark.range(0, 1000, 1, 1).select(F.lit("same").alias("value"))
+    spread = spread_lines(lines, 4)
+    assert "RoundRobin" not in spread._jdf.queryExecution().executedPlan().toString()
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert spread.columns == ["value"] and sum(sizes) == 1000 and len(sizes) == 4 and max(sizes) < 400
