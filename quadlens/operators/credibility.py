@@ -10,7 +10,7 @@ the first turn and after the last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadlens.functions.terms import is_web_iri, iri_host
@@ -29,17 +29,39 @@ def host_claims(quads: DataFrame) -> DataFrame:
     """
     graph = F.col("graph")
     on_web = quads.where((graph["kind"] == "iri") & is_web_iri(graph["value"]))
-    return on_web.select(*VALUE, iri_host(graph["value"]).alias("source")).distinct()
+    claims = on_web.select(*VALUE, iri_host(graph["value"]).alias("source"))
+    # All claims on a property lie together from here on, so that weighing them moves no row again.
+    return claims.repartition(*PROPERTY).distinct()
 
 
-def _set_id() -> Column:
-    """An id for the set of distinct sources in a group, whatever their order: 128 bits of checksum.
+def _set_id(group: WindowSpec, counted: Column) -> Column:
+    """An id for the set of sources in the ``counted`` rows of a group: 128 bits of checksum.
 
-    It is aggregated in constant memory, so a value that every source states is no large row.
+    Each source must be counted once. Their order doesn't matter, and no row holds the set itself.
     """
+    first, second = F.xxhash64("source"), F.xxhash64(F.lit("second"), "source")
     return F.struct(
-        F.bit_xor(F.xxhash64("source")).alias("a"),
-        F.bit_xor(F.xxhash64(F.lit("second"), "source")).alias("b"),
+        F.bit_xor(F.when(counted, first)).over(group).alias("a"),
+        F.bit_xor(F.when(counted, second)).over(group).alias("b"),
+    )
+
+
+def _with_sets(claims: DataFrame) -> DataFrame:
+    """Claims with the ids of two sets: the sources ``stating`` the value and those ``speaking`` of its
+    property. ``nth`` numbers the claims on a value, of which there are ``n_sources``.
+
+    The first window is over the property, and the others group by at least its columns, so the claims
+    are shuffled once at most.
+    """
+    property_, value = Window.partitionBy(*PROPERTY), Window.partitionBy(*VALUE)
+    return (
+        claims.withColumn("rank", F.rank().over(property_.orderBy("source")))
+        .withColumn("row", F.row_number().over(property_.orderBy("source")))
+        .withColumn("speaking", _set_id(property_, F.col("rank") == F.col("row")))
+        .withColumn("stating", _set_id(value, F.lit(True)))
+        .withColumn("n_sources", F.count(F.lit(1)).over(value))
+        .withColumn("nth", F.row_number().over(value.orderBy("source")))
+        .drop("rank", "row")
     )
 
 
@@ -55,15 +77,11 @@ def weigh_claims(claims: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, Da
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    claims = cut_lineage(claims.select(*VALUE, "source"))
-    values = claims.groupBy(*VALUE).agg(_set_id().alias("stating"), F.count("*").alias("n_sources"))
-    speakers = claims.select(*PROPERTY, "source").distinct()
-    properties = speakers.groupBy(*PROPERTY).agg(_set_id().alias("speaking"))
-    values = cut_lineage(_null_safe_join(values, properties, PROPERTY))
+    claims = cut_lineage(_with_sets(claims.select(*VALUE, "source")))
+    values = claims.where(F.col("nth") == 1).drop("source", "nth")
     members = cut_lineage(
-        _null_safe_join(claims, values.select(*VALUE, "stating"), VALUE)
-        .select(F.col("stating").alias("set"), "source")
-        .union(_null_safe_join(speakers, properties, PROPERTY).select("speaking", "source"))
+        claims.select(F.col("stating").alias("set"), "source")
+        .union(claims.select("speaking", "source"))
         .distinct()
     )
     pairs = cut_lineage(values.groupBy("stating", "speaking").agg(F.count("*").alias("n")))
@@ -98,13 +116,3 @@ def weigh_claims(claims: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, Da
 
 def _named(weights: DataFrame, role: str) -> DataFrame:
     return splittable(weights.select(F.col("set").alias(role), F.col("weight").alias(f"{role}_weight")))
-
-
-def _null_safe_join(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the other columns of ``found``, which has one row for each value of ``keys``.
-
-    A missing term equals a missing term.
-    """
-    other = splittable(found.withColumnsRenamed({k: f"_{k}" for k in keys}))
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    return rows.join(other, same).drop(*(f"_{k}" for k in keys))

@@ -87,3 +87,16 @@ def test_missing_terms_and_empty_tables(spark):
     check(values, trust, set(claims), rounds=3)
     values, trust = credibility.weigh_claims(spark.createDataFrame([], schema), rounds=2)
     assert values.count() == trust.count() == 0
+
+
+def test_claims_are_shuffled_once(spark):
+    """A property's claims meet in one shuffle, which serves every grouping of the weighing."""
+    said = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2")]
+    quads = [(iri("s"), iri("p"), text(o), iri(f"https://{host}.example.org/")) for host, o in said]
+    claims = credibility._with_sets(credibility.host_claims(spark.createDataFrame(quads * 2, QUADS)))
+    plan = claims._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    rows = claims.collect()
+    assert len(rows) == 4
+    assert len({r["speaking"] for r in rows}) == 1
+    assert len({r["stating"] for r in rows}) == 2
