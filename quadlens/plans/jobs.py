@@ -21,6 +21,8 @@ from quadlens.sources.lines import read_dump_text
 from quadlens.sources.storage import complete_versions, replace_output, subfolders, write_version
 
 QUAD_SCHEMA = ", ".join(f"{name} {TERM_DDL}" for name in QUAD_COLUMNS)
+# Lines whose quads, or texts, one task groups: it holds their keys in memory.
+LINES_PER_TASK = 100_000
 
 
 @dataclass
@@ -30,6 +32,16 @@ class Ingested:
     path: str
     quads: DataFrame
     errors: DataFrame
+    n_lines: int
+
+    def gathered(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` made from these lines, those with equal ``key`` in one task.
+
+        The number of tasks grows with the dump, so the memory of one doesn't. Groupings that
+        include ``key`` then need no further shuffle.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, -(-self.n_lines // LINES_PER_TASK)), key)
 
 
 def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingested:
@@ -56,7 +68,7 @@ def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingest
     errors = table.where(F.col("outcome") == "error").select(
         *passthrough, "line", "reason", "n_terms"
     )
-    return Ingested(path, quads, errors)
+    return Ingested(path, quads, errors, written)
 
 
 def load_dump_folder(spark: SparkSession, path: str, out_root: str) -> DataFrame:
@@ -84,7 +96,9 @@ def load_dump_folder(spark: SparkSession, path: str, out_root: str) -> DataFrame
 def class_predicate_profile(lines: DataFrame, out_root: str) -> DataFrame:
     """From raw dump lines: per (class, predicate), how often instances of the class use it."""
     ingested = ingest_dump(lines, out_root)
-    return graph.predicates_by_type(ingested.quads.select(*QUAD_COLUMNS))
+    return graph.predicates_by_type(
+        ingested.gathered(ingested.quads.select(*QUAD_COLUMNS), "subject")
+    )
 
 
 def corpus_counts(lines: DataFrame, tag: str = "en") -> DataFrame:

@@ -240,3 +240,18 @@ def test_spread_lines_deals_out_without_a_sort(spark):
     assert "RoundRobin" not in spread._jdf.queryExecution().executedPlan().toString()
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert spread.columns == ["value"] and sum(sizes) == 1000 and len(sizes) == 4 and max(sizes) < 400
+
+
+def test_tasks_grow_with_the_dump_and_keep_keys_together(spark, monkeypatch, tmp_path):
+    """Four times the lines are grouped in four times the tasks, each subject in one of them."""
+    monkeypatch.setattr(jobs, "LINES_PER_TASK", 5)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = []
+    for n in (10 * cores, 40 * cores):
+        lines = spark.range(n).selectExpr("concat('<http://a/', id % 7, '> <http://p> \"x\" <http://g> .') value")
+        ingested = jobs.ingest_dump(lines, str(tmp_path / str(n)))
+        gathered = ingested.gathered(ingested.quads, "subject")
+        tasks.append(gathered.rdd.getNumPartitions())
+        placed = gathered.select("subject", F.spark_partition_id().alias("task")).distinct()
+        assert placed.count() == 7
+    assert tasks == [2 * cores, 8 * cores]
