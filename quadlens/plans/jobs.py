@@ -147,7 +147,7 @@ def literal_text_report(lines: DataFrame, out_root: str, tag: str = "en") -> Tex
     freq = literals.text_frequencies(quads, tag)
     docs = literals.documents_from_frequencies(freq)
     tokens = sinks.write_tokens(features.tokenize_texts(docs), f"{root}/tokens")
-    tf = features.hashed_tf(tokens)
+    tf = features.hashed_tf(ingested.gathered(tokens, "text_id"))
     vectors = sinks.write_tf_vectors(features.pack_vectors(docs, tf), f"{root}/tf")
 
     def section(name: str, df: DataFrame, key: str, n: str = "n") -> DataFrame:
