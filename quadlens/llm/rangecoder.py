@@ -68,13 +68,13 @@ class _Models:
         self.upto = np.zeros(len(self.counts) + 1, np.int64)
         np.cumsum(self.counts, out=self.upto[1:])
         self.total = int(self.upto[-1])
+        self.held_by: np.ndarray | None = None
 
     def holder(self, place: np.ndarray) -> np.ndarray:
         """The ids whose share of the order-0 table holds each place."""
-        order = np.argsort(place)  # neighbouring searches then share their cache lines
-        ids = np.empty_like(place)
-        ids[order] = np.searchsorted(self.upto, place[order], side="right") - 1
-        return ids
+        if self.held_by is None:  # one entry a place, so that a look replaces a search
+            self.held_by = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
+        return self.held_by.take(place)
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> None:
         self.last, self.pair = last, (before * 40503 + last * 10007) & (_PAIRS - 1)
@@ -164,7 +164,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     shift(every)
     shift(every)
     owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
+    # Numpy sorts short integers in linear time.
+    order = np.argsort(owner.astype(np.min_scalar_type(lanes)), kind="stable")
     code = np.concatenate(digits)[order]
     # Additions to ``low`` may have overflowed into digits written earlier.
     while (carry := code >> _DIGIT).any():

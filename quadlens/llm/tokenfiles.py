@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,14 @@ from quadlens.llm.rangecoder import decode_block, encode_block
 # A block is closed once it holds this many ids; one longer document makes a longer block.
 BLOCK_IDS = 1 << 20
 # Words whose ids a Python worker keeps, from one task to the next; longer ones are not kept.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
 _LONG_WORD = 64
-_SLICE_ROWS = 1000
+# Bytes of text that are split into words at once, unless one document holds more.
+_SLICE_BYTES = 16 << 20
+# New words go to the tokenizer in texts of so many, each word followed by a mark.
+_WORDS_PER_TEXT = 100
+_WORDS_PER_BATCH = 10_000
+_MARK = "\x01"
 
 BLOCKS = (
     "part int, start long, n_ids long, doc_ids array<long>, n_tokens array<long>, code binary"
@@ -38,7 +44,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, one word at a time.
 
     Such a tokenizer never looks across ASCII white space, so a text's ids are those of its
-    words in a row. Words repeat; each is encoded once as long as it stays in the cache.
+    words in a row. Words repeat; each is encoded once as long as it stays in the cache. Words and
+    their ids (as bytes) are Arrow arrays, which take little memory and no Python object a word.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -47,26 +54,55 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
+        self._mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; words that none had before go to the tokenizer in one batch."""
-        known = self._known
-        split = [text.encode().split() for text in texts]
-        words = set().union(*split)
-        new = list(words.difference(known))
-        if len(known) + len(new) > _CACHED_WORDS:
-            known.clear()
-            new = list(words)
-        coded = self._tokenizer.encode_batch_fast(
-            [w.decode() for w in new], add_special_tokens=False
-        )
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, coded, strict=True))
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "I") for words in split]
-        for w in new:
-            if len(w) > _LONG_WORD:
-                del known[w]
-        return ids
+        """The ids of each text; words that none had before go to the tokenizer together."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        place = pc.index_in(coded.dictionary, self._words)
+        new = coded.dictionary.filter(place.is_null())
+        words = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        added = pa.array(np.arange(len(self._words), len(words), dtype=np.int32))
+        place = pc.replace_with_mask(place, place.is_null(), added)
+
+        found = ids.take(place).take(coded.indices)
+        _, starts, data = found.buffers()
+        starts = np.frombuffer(starts, np.int64, len(found) + 1) // 4
+        flat = np.frombuffer(data or b"", np.uint32, starts[-1])
+        ends = starts[split.offsets.to_numpy()]
+
+        if len(words) > _CACHED_WORDS:
+            words, ids = words.take(place), ids.take(place)
+        short = pc.less_equal(pc.binary_length(words), _LONG_WORD)
+        self._words, self._ids = words.filter(short), ids.filter(short)
+        pa.default_memory_pool().release_unused()  # else a worker holds its largest need for good
+        return [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. One text of many words costs less than many texts of one."""
+        names = words.to_numpy(zero_copy_only=False).tolist()
+        ids = array("I")
+        for batch in range(0, len(names), _WORDS_PER_BATCH):  # encodings take much memory
+            some = names[batch : batch + _WORDS_PER_BATCH]
+            texts = [
+                f" {_MARK} ".join([*some[at : at + _WORDS_PER_TEXT], ""])
+                for at in range(0, len(some), _WORDS_PER_TEXT)
+            ]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.extend(encoding.ids)
+        ids = np.frombuffer(ids, np.uint32)
+        marks = np.isin(ids, self._mark)
+        ends = np.flatnonzero(marks)
+        if len(ends) != len(names):  # some word holds the mark itself
+            coded = self._tokenizer.encode_batch_fast(names, add_special_tokens=False)
+            return pa.array([array("I", e.ids).tobytes() for e in coded], pa.large_binary())
+        starts = np.concatenate([[0], ends - np.arange(len(ends))]) * 4
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(ids[~marks])]
+        return pa.Array.from_buffers(pa.large_binary(), len(names), buffers)
 
 
 def write_token_files(
@@ -111,8 +147,9 @@ def write_token_files(
 
         held = 0
         for batch in stream:
-            for at in range(0, batch.num_rows, _SLICE_ROWS):
-                rows = batch.slice(at, _SLICE_ROWS)
+            step = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, step):
+                rows = batch.slice(at, step)
                 names, texts = (c.to_pylist() for c in rows.columns)
                 for doc, coded in zip(names, encoder.encode([t or "" for t in texts]), strict=True):
                     ids += [coded, end]

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quadlens.llm.bytebpe import ByteBpe, decode_texts, encode_texts
-from quadlens.llm import queries
+from quadlens.llm import queries, tokenfiles
 from quadlens.llm.rangecoder import CorruptBlock, decode_block, encode_block
 from quadlens.llm.tokencount import MergeCounter, count_tokens
 from quadlens.llm.tokenfiles import (
@@ -81,6 +81,34 @@ def test_words_are_encoded_as_whole_texts_are(tokenizer_dir):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class CountingTokenizer:
+    """Passes texts on to a tokenizer and counts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_encoded_many_to_a_text(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokenfiles, "_CACHED_WORDS", 1500)
+    encoder = WordEncoder(f"{tokenizer_dir}/word_bpe_49k.json")
+    tokenizer = encoder._tokenizer
+    encoder._tokenizer = counting = CountingTokenizer(tokenizer)
+    first = [f"Word{i}, {i}x" for i in range(500)]
+    # The last text holds the sign that marks the end of a word.
+    for texts, most in ((first, 15), (first, 15), (first[::-1] + ["new"] * 9, 16), (["a\x01 \x01", "b"], 20)):
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert counting.texts <= most
+    encoder.encode([f"other{i}" for i in range(1000)])
+    assert [i.tolist() for i in encoder.encode(first[:2])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in first[:2]
+    ]
+
+
 def test_token_files_hold_every_document_in_order(spark, texts, documents, tokenizer_dir, tmp_path):
     for name, docs in (("odd", texts(*ODD_TEXTS)), ("table", documents)):
         path = str(tmp_path / name)
