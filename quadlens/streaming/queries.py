@@ -108,14 +108,14 @@ def _utc_hour(ts: Column) -> Column:
 
 def hourly_host_quads(lines: DataFrame) -> DataFrame:
     """Quads per graph host and landing hour (UTC); lines without a landing time are left out."""
-    quads = ingest_quads(lines.where(F.col("landed_at").isNotNull()))
+    quads = ingest_quads(lines.where(F.col("landed_at").isNotNull()).select("value", "landed_at"))
+    # Only an IRI with '://' has a host; asking for that costs less than working each host out twice.
     return (
-        quads.where(F.col("graph.kind") == "iri")
+        quads.where((F.col("graph.kind") == "iri") & F.contains("graph.value", F.lit("://")))
         .select(
             iri_host(F.col("graph.value")).alias("host"),
             _utc_hour(F.col("landed_at")).alias("window_start"),
         )
-        .where(F.col("host").isNotNull())
         .groupBy("host", "window_start")
         .agg(F.count("*").alias("n_quads"))
     )
