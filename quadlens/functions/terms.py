@@ -32,8 +32,10 @@ OWL_SAME_AS = "http://www.w3.org/2002/07/owl#sameAs"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 
 # --- N-Quads term syntax (Java regular expressions) ------------------------------------------
-# IRIREF: no spaces, controls or <>"{}|^`\ except \u and \U escapes.
-IRI_RE = r'<(?:[^\x00-\x20<>"{}|^`\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+>'
+# IRIREF: no spaces, controls or <>"{}|^`\ except \u and \U escapes. Plain characters are read a
+# run at a time, because trying every alternative on each one doubles the time of a line's scan.
+_IRI_RUN = r'[^\x00-\x20<>"{}|^`\\]*'
+IRI_RE = rf"<{_IRI_RUN}(?:\\(?:u[0-9A-Fa-f]{{4}}|U[0-9A-Fa-f]{{8}}){_IRI_RUN}+)*+>"
 # BLANK_NODE_LABEL of N-Quads 1.1: may hold '.' inside and '-' after the first character.
 _LABEL_START = (
     r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D"
@@ -119,28 +121,28 @@ def unescape_literal(lexical: Column) -> Column:
     return F.when(F.contains(lexical, F.lit("\\")), decoded).otherwise(lexical)
 
 
+def _trim_bytes(text: Column, left: int, right: Column | int) -> Column:
+    """``text`` without its first ``left`` and last ``right`` bytes, found without counting characters."""
+    kept = F.octet_length(text) - left - right
+    return F.substring(text.cast("binary"), F.lit(left + 1), kept).cast("string")
+
+
 def term_from_token(tok: Column) -> Column:
     """Turn one well-formed N-Quads term, as written, into a ``TERM`` struct."""
-    first = F.substring(tok, 1, 1)
-    n = F.length(tok)
+    is_iri, is_bnode, is_lit = (tok.startswith(mark) for mark in ("<", "_", '"'))
     # After a literal's closing quote comes '', '@tag' or '^^<iri>'; none holds a quote.
     suffix = F.substring_index(tok, '"', -1)
-    lexical = F.substring(tok, F.lit(2), n - F.length(suffix) - 2)
-    is_lit = first == F.lit('"')
+    lexical = _trim_bytes(tok, 1, F.octet_length(suffix) + 1)
     kind = (
-        F.when(first == F.lit("<"), F.lit("iri"))
-        .when(first == F.lit("_"), F.lit("bnode"))
-        .otherwise(F.lit("literal"))
+        F.when(is_iri, F.lit("iri")).when(is_bnode, F.lit("bnode")).otherwise(F.lit("literal"))
     )
     value = (
-        F.when(first == F.lit("<"), F.substring(tok, F.lit(2), n - 2))
-        .when(first == F.lit("_"), F.substring(tok, 3, 1 << 30))
+        F.when(is_iri, _trim_bytes(tok, 1, 1))
+        .when(is_bnode, _trim_bytes(tok, 2, 0))
         .otherwise(unescape_literal(lexical))
     )
-    lang = F.when(is_lit & suffix.startswith("@"), F.substring(suffix, 2, 1 << 30))
-    datatype = F.when(
-        is_lit & suffix.startswith("^^"), F.substring(suffix, F.lit(4), F.length(suffix) - 4)
-    )
+    lang = F.when(is_lit & suffix.startswith("@"), _trim_bytes(suffix, 1, 0))
+    datatype = F.when(is_lit & suffix.startswith("^^"), _trim_bytes(suffix, 3, 1))
     return F.struct(
         kind.alias("kind"), value.alias("value"), lang.alias("lang"), datatype.alias("datatype")
     )

@@ -47,8 +47,8 @@ def reason_column() -> Column:
     """Null for a quad line, else 'empty', 'arity' or 'syntax'."""
     n_terms = _n_tokens() - 1
     return (
-        F.when(F.col("line").rlike(EMPTY_LINE_RE), F.lit("empty"))
-        .when(_closed() & (n_terms == 4), F.lit(None).cast("string"))
+        F.when(_closed() & (n_terms == 4), F.lit(None).cast("string"))
+        .when(F.col("line").rlike(EMPTY_LINE_RE), F.lit("empty"))
         .when(_closed() & (n_terms >= 1), F.lit("arity"))
         .otherwise(F.lit("syntax"))
     )

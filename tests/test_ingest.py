@@ -3,9 +3,12 @@ and a row-by-row comparison with an independent line reader over whole dumps."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from quadlens.functions.terms import term_from_token
 from quadlens.operators.ingest import classify_lines, ingest_errors, ingest_quads
 from quadlens.sources.lines import read_table
 from tests.conftest import data_dir
@@ -111,3 +114,30 @@ def test_gzip_text_round_trip(spark, tmp_path):
     assert all(r.dump_file.endswith(".gz") for r in df.collect())
     assert ingest_quads(df).count() == 1
     assert {r.reason for r in ingest_errors(df).collect()} == {"arity", "empty"}
+
+
+def test_terms_are_cut_without_counting_characters(spark):
+    """Counting the characters of every term took longer than reading the lines."""
+    tokens = ["<é/漢/\U0001F600>", "_:é", '"漢 \U0001F600"@en', '"é"^^<漢>', '""']
+    df = spark.createDataFrame([(t,) for t in tokens], "tok string").select(
+        term_from_token(F.col("tok")).alias("term")
+    )
+    assert [tuple(r.term) for r in df.collect()] == [
+        ("iri", "é/漢/\U0001F600", None, None),
+        ("bnode", "é", None, None),
+        ("literal", "漢 \U0001F600", "en", None),
+        ("literal", "é", None, "漢"),
+        ("literal", "", None, None),
+    ]
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert "octet_length(tok" in plan
+    assert not re.search(r"(?<!octet_)length\(tok|substring\(tok", plan)
+
+
+def test_long_iris(spark):
+    plain, escaped = "http://x/" + "é" * 200_000, "\\u00E9/" * 100_000
+    reason, _, terms = outcome(spark, f"<{plain}> <b> <{escaped}> <g> .")
+    assert reason is None
+    assert (terms[0][1], terms[2][1]) == (plain, escaped)
+    assert outcome(spark, f"<a> <b> <{plain}{escaped} <g> .")[0] == "syntax"
+    assert outcome(spark, "<a> <b> <c\\u00E> <g> .")[0] == "syntax"
