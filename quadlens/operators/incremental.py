word_counts_merge: parse each batch's lines once

Symptom: merging a batch of dump lines into the word counts read and parsed all its lines twice.
Evidence: over 0.05 GB, 15.8 million rows were read; the ids and the counts of new texts were planned apart, and the second parse also tokenized every repeat of a text.
Fix: the token lists of the new texts are kept in the shared checkpoint folder, and both parts of the batch's delta are made from them.
Effect: at 1 GB of input CPU 1038 -> 554 s, shuffle 1.34 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.42 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 74 -> 73 MB; at 6 GB of input CPU 4343 -> 1895 s, shuffle 10.86 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 31.08 -> 16.67 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 168 -> 159 MB; with hot keys, at 1 GB of input CPU 817 -> 447 s, shuffle 1.34 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 74 -> 73 MB.

@@ -44,8 +44,10 @@ def merge_batch(lines: DataFrame, root: str, tag: str = "en") -> str:
     )
     seen = read_state(spark, root).where(F.col("kind") == "text").select("text_id")
     fresh = texts.join(seen, "text_id", "left_anti")
-    counts = word_counts(tokenize_texts(fresh))
-    delta = fresh.select(
+    # Both parts of the delta are made from these lists; unless kept, the lines are parsed for each.
+    tokens = cut_lineage(tokenize_texts(fresh))
+    counts = word_counts(tokens)
+    delta = tokens.select(
         F.lit("text").alias("kind"), "text_id",
         F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("n"),
     ).unionByName(

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from quadlens.operators import crawl, features, literals, sampling, store
+from quadlens.operators import crawl, features, incremental, literals, sampling, store
 from quadlens.operators.ingest import ingest_quads
 from quadlens.plans import jobs, queries
 from quadlens.sources import sinks
@@ -142,6 +142,30 @@ def test_word_counts_merge_equals_batch(spark):
     assert got == want
 
 
+def test_merging_a_batch_reads_its_lines_once(spark):
+    # Lines made up for the test: repeats, no words, an empty text, no quad, no text at all.
+    texts = ["red fox", "red fox", "the", "", "old red barn"]
+    values = [f'<http://x/s> <http://x/p> "{t}"@en <http://x/g> .' for t in texts] + ["junk", None]
+    reads = spark.sparkContext.accumulator(0)
+
+    def batch(some):
+        def read(value):
+            reads.add(1)
+            return (value,)
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(some, 2).map(read), "value string")
+
+    root = fresh(spark, "batches")
+    for some in (values[:4], values, values):
+        before = reads.value
+        incremental.merge_batch(batch(some), root)
+        assert reads.value - before == len(some)
+    counts = {r.word: r.n for r in incremental.current_counts(spark, root).collect()}
+    assert counts == {"red": 2, "fox": 1, "old": 1, "barn": 1}
+    # Texts without words are known too, and each text is kept once.
+    assert incremental.read_state(spark, root).where("kind = 'text'").count() == 4
+
+
 def test_uniform_sample(spark):
     lines = dump_lines(spark, data_dir("sf0.01"))
     a = sampling.uniform_sample(lines, 500, seed=3).collect()
