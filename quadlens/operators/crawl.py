@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadlens.functions.terms import iri_host, is_web_iri
 from quadlens.operators.components import splittable
 from quadlens.operators.ingest import QUAD_COLUMNS
+from quadlens.sources.storage import cut_lineage
 
 TRIPLE = ("subject", "predicate", "object")
 
@@ -74,8 +75,13 @@ def crawl_fetch_yield(quads: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def latest_graph_snapshot(quads: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Quads of each graph's latest stored fetch, repeats kept, with that ``fetch_id``."""
-    latest = latest_stored_fetches(fetches)
+    """Quads of each graph's latest stored fetch, repeats kept, with that ``fetch_id``.
+
+    The latest fetches, a row per graph, are kept in the checkpoint folder. Spark doesn't see that two
+    plans of a log without its repeated rows are equal, so a job that uses the snapshot twice would
+    shuffle all its quads twice.
+    """
+    latest = cut_lineage(latest_stored_fetches(fetches))
     return graph_key(quads).join(latest, ["dump_file", "graph_iri"]).select(
         "fetch_id", *QUAD_COLUMNS
     )

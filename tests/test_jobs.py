@@ -3,6 +3,7 @@ merges, incremental counts and samples."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -242,6 +243,42 @@ def test_store_diff_matches_brute_force(spark):
     assert sum(got.values()) == 4
 
 
+def test_store_diff_shuffles_the_triples_of_a_snapshot_once(spark):
+    # Quads and fetches made up for the test.
+    s, p = _iri("http://x/s"), _iri("http://x/p")
+    g1, g2, g3 = (_iri(f"http://x/g{i}") for i in range(1, 4))
+    stored = [(s, p, _lit("old"), g1), (s, p, _lit("same"), g1), (s, p, _lit("a"), g2), (s, p, _lit("b"), None)]
+    crawled = [
+        (s, p, _lit("older"), g1, "f1"),
+        (s, p, _lit("same"), g1, "f2"),
+        (s, p, _lit("new"), g1, "f2"),
+        (s, p, _lit("new"), g1, "f2"),
+        (s, p, _lit("no file"), g2, None),
+        (s, p, _lit("not stored"), g3, "f2"),
+        (s, p, _lit("no graph"), None, "f2"),
+    ]
+    log = [
+        (1, "http://x/g1", 10, 200, "f1"),
+        (2, "http://x/g1", 20, 200, "f2"),
+        (2, "http://x/g1", 20, 200, "f2"),  # logged twice
+        (3, "http://x/g1", 30, 404, "f1"),
+        (4, "http://x/g2", 30, 200, None),
+        (5, "http://x/g3", 30, 200, "f2"),
+        (6, None, 30, 200, "f2"),
+    ]
+    fetches = spark.createDataFrame(
+        log, "fetch_id long, graph_iri string, fetched_at int, http_status int, dump_file string"
+    ).dropDuplicates(["fetch_id"])
+    quads = spark.createDataFrame(crawled, f"{QUAD_SCHEMA}, dump_file string")
+    new = crawl.latest_graph_snapshot(quads, fetches)
+    diff = crawl.store_diff(spark.createDataFrame(stored, QUAD_SCHEMA), new)
+    changes = sorted((r.graph, r.object.value, r.change) for r in diff.collect())
+    assert changes == [("http://x/g1", "new", "added"), ("http://x/g1", "old", "removed")]
+    plan = diff._jdf.queryExecution().executedPlan().executedPlan().toString().splitlines()
+    by_triple = [line for line in plan if re.search(r"Exchange hashpartitioning\(graph_iri#\d+, subject", line)]
+    assert sum("ReusedExchange" not in line for line in by_triple) == 1
+
+
 def test_parsed_lines_are_written_without_a_sort(spark, monkeypatch):
     name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     before, save = spark.conf.get(name, None), DataFrameWriter.save
