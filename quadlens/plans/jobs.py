@@ -18,7 +18,13 @@ from quadlens.operators import crawl, features, graph, literals, matching, store
 from quadlens.operators.ingest import QUAD_COLUMNS, classify_lines
 from quadlens.sources import sinks
 from quadlens.sources.lines import read_dump_text
-from quadlens.sources.storage import complete_versions, replace_output, subfolders, write_version
+from quadlens.sources.storage import (
+    complete_versions,
+    cut_lineage,
+    replace_output,
+    subfolders,
+    write_version,
+)
 
 QUAD_SCHEMA = ", ".join(f"{name} {TERM_DDL}" for name in QUAD_COLUMNS)
 # Lines whose quads, or texts, one task groups: it holds their keys in memory.
@@ -30,10 +36,16 @@ class Ingested:
     """Read-back handles on one ingest run."""
 
     path: str
+    table: DataFrame
     quads: DataFrame
     errors: DataFrame
     n_lines: int
 
+    def check(self, written: int) -> None:
+        """Fail unless each line that was read is in the table, as a quad or a rejected line."""
+        if written != self.n_lines:
+            raise RuntimeError(f"{self.n_lines} lines gave {written} quads and rejected lines")
+
     def gathered(self, rows: DataFrame, key: str) -> DataFrame:
         """``rows`` made from these lines, those with equal ``key`` in one task.
 
@@ -44,12 +56,15 @@ class Ingested:
         return rows.repartition(max(cores, -(-self.n_lines // LINES_PER_TASK)), key)
 
 
-def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingested:
+def ingest_dump(
+    lines: DataFrame, out_root: str, value: str = "value", checked: bool = True
+) -> Ingested:
     """Parse dump lines once and write quads and rejected lines as one table.
 
     Quads come back as pass-through columns plus ``subject, predicate, object, graph``; rejected
     lines as pass-through columns plus ``line, reason, n_terms``. Every line becomes one or the
-    other; the run fails if the numbers differ.
+    other; the run fails if the numbers differ. A job that counts the table's rows anyway can leave
+    this out (``checked``) and call ``check`` itself.
     """
     passthrough = [c for c in lines.columns if c != value]
     read = Observation()
@@ -61,14 +76,14 @@ def ingest_dump(lines: DataFrame, out_root: str, value: str = "value") -> Ingest
     )
     spark = lines.sparkSession
     table = spark.read.schema(classified.schema).option("basePath", path).parquet(path)
-    written = table.count()
-    if written != read.get["lines"]:
-        raise RuntimeError(f"{read.get['lines']} lines gave {written} quads and rejected lines")
     quads = table.where(F.col("outcome") == "quad").select(*passthrough, *QUAD_COLUMNS)
     errors = table.where(F.col("outcome") == "error").select(
         *passthrough, "line", "reason", "n_terms"
     )
-    return Ingested(path, quads, errors, written)
+    ingested = Ingested(path, table, quads, errors, read.get["lines"])
+    if checked:
+        ingested.check(table.count())
+    return ingested
 
 
 def load_dump_folder(spark: SparkSession, path: str, out_root: str) -> DataFrame:
@@ -77,20 +92,19 @@ def load_dump_folder(spark: SparkSession, path: str, out_root: str) -> DataFrame
     Quads and rejected lines are written under ``out_root``. One row per file: ``dump_file`` (its
     full path), ``n_lines``, ``n_quads``, ``n_errors``, ``n_predicates`` and ``n_types``.
     """
-    ingested = ingest_dump(read_dump_text(spark, path), out_root)
+    ingested = ingest_dump(read_dump_text(spark, path), out_root, checked=False)
     typed = is_rdf_type_exact(F.col("predicate"))
-    quads = ingested.quads.groupBy("dump_file").agg(
-        F.count("*").alias("n_quads"),
-        F.count_distinct("predicate").alias("n_predicates"),
-        F.count_distinct(F.when(typed, F.col("object"))).alias("n_types"),
-    )
-    errors = ingested.errors.groupBy("dump_file").agg(F.count("*").alias("n_errors"))
-    n = {c: F.coalesce(c, F.lit(0)) for c in ("n_quads", "n_errors", "n_predicates", "n_types")}
-    return quads.join(errors, "dump_file", "full_outer").select(
-        "dump_file",
-        (n["n_quads"] + n["n_errors"]).alias("n_lines"),
-        *(column.alias(name) for name, column in n.items()),
+    report = cut_lineage(
+        ingested.table.groupBy("dump_file").agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(F.col("outcome") == "quad").alias("n_quads"),
+            F.count_if(F.col("outcome") == "error").alias("n_errors"),
+            F.count_distinct("predicate").alias("n_predicates"),
+            F.count_distinct(F.when(typed, F.col("object"))).alias("n_types"),
+        )
     )
+    ingested.check(report.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0])
+    return report
 
 
 def class_predicate_profile(lines: DataFrame, out_root: str) -> DataFrame:

@@ -123,6 +123,24 @@ def test_dump_folder_may_mix_plain_and_gzip_files(spark):
     assert found == {True: (2, 1, 1, 1, 1), False: (2, 1, 1, 1, 0)}
 
 
+def test_dump_folder_is_reported_on_and_checked_in_one_read_of_its_table(spark, monkeypatch, tmp_path):
+    # Files made up for the test: quads only, rejected lines only, and none at all.
+    files = {"quads": f"<s> <{TYPE}> <c> .\n" * 2 + f"<s> <{TYPE}> <c> <g> .\n" * 3, "bad": "oops\n\n", "empty": ""}
+    (tmp_path / "dumps").mkdir()
+    for name, text in files.items():
+        (tmp_path / "dumps" / name).write_text(text)
+    report = jobs.load_dump_folder(spark, str(tmp_path / "dumps"), str(tmp_path / "out"))
+    found = {r.dump_file.rsplit("/", 1)[1]: tuple(r)[1:] for r in report.collect()}
+    assert found == {"quads": (5, 3, 2, 1, 1), "bad": (2, 0, 2, 0, 0)}
+    # The report is made while the written rows are checked, so nothing is left to read.
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+
+    write = jobs.write_version
+    monkeypatch.setattr(jobs, "write_version", lambda df, *a, **k: write(df.where("outcome = 'quad'"), *a, **k))
+    with pytest.raises(RuntimeError, match="7 lines gave 3 quads"):
+        jobs.load_dump_folder(spark, str(tmp_path / "dumps"), str(tmp_path / "lossy"))
+
+
 def test_empty_dump_can_be_ingested(spark):
     none = spark.createDataFrame([], "dump_file string, line_no long, value string")
     done = jobs.ingest_dump(none, job_dir(spark, "test_empty_dump", new_version_id()))
